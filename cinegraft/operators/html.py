@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinegraft.session import ship_package
+
 VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr basefont frame keygen".split()
 )
@@ -240,6 +242,7 @@ DETAIL_SCHEMA = (
 
 
 def _pages(pages: DataFrame) -> DataFrame:
+    ship_package(pages.sparkSession)
     return pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("html"))
 
 

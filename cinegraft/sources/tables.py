@@ -20,8 +20,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The same table as a file stream: every Parquet file that appears under the
-    path is read once, ``files_per_batch`` files per micro-batch."""
-    path = table_path(root, name)
-    schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    """The table ``name`` below ``root`` as a file stream: every Parquet file named
+    ``<name>.parquet`` that appears in ``root`` is read once, ``files_per_batch``
+    files per micro-batch."""
+    schema = spark.read.parquet(table_path(root, name)).schema
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .parquet(root)
+    )
+
+
+def read_stream_folder(spark: SparkSession, folder: str, like: DataFrame, files_per_batch: int = 1) -> DataFrame:
+    """Every Parquet file arriving in ``folder`` (schema of ``like``), ``files_per_batch`` per micro-batch."""
+    return spark.readStream.schema(like.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cinegraft.session import scratch_path
 
 BROADCAST_RANKS = 5_000_000
+RANK_SCHEMA = "node string, outdeg long, rank double"
 
 
 def edges_from_rows(rows: DataFrame, fields: str = "fields") -> DataFrame:
@@ -102,10 +103,10 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
 
     last = _last_round(spark, state)
     if last is None:
-        start = deg.select("node", "outdeg", F.lit(1.0 / n).alias("rank"))
+        start = deg.select("node", F.col("outdeg").cast("long").alias("outdeg"), F.lit(1.0 / n).alias("rank"))
         start.write.mode("overwrite").parquet(_round_path(state, 0))
         last = 0
-    ranks = spark.read.parquet(_round_path(state, last))
+    ranks = spark.read.schema(RANK_SCHEMA).parquet(_round_path(state, last))
     dangling_mass = ranks.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
 
     for rnd in range(last + 1, max_iter + 1):
@@ -135,7 +136,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
         )
         metrics = obs.get
         dangling_mass = metrics["dangling"] or 0.0
-        ranks = spark.read.parquet(_round_path(state, rnd))
+        ranks = spark.read.schema(RANK_SCHEMA).parquet(_round_path(state, rnd))
         if (metrics["change"] or 0.0) <= tol / n:
             break
     weighted.unpersist()

@@ -29,6 +29,15 @@ FINITE_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A number as a dataframe library parses one: a finite number or an infinity.
 NUMBER_OR_INF = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?(?i:inf|infinity))$"
 
+# The same, allowing white space around it (one anchored match instead of a trim).
+PADDED_NUMBER_OR_INF = (
+    r"(?U)^[\s\x1c-\x1f]*(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+    r"|[+-]?(?i:inf|infinity))[\s\x1c-\x1f]*$"
+)
+
+# Only white space (or nothing): matched without rewriting the text.
+BLANK = r"(?U)^[\s\x1c-\x1f]*$"
+
 # A plain decimal: ASCII digits with an optional '.' fraction, optional sign.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -70,7 +79,7 @@ def is_na(col) -> Column:
 def is_blank_or_na(col, extra_tokens: list[str] | None = None) -> Column:
     """Missing for profiling: NA as above, a listed extra token, or white space only."""
     c = _c(col)
-    cond = is_na(c) | (F.regexp_replace(c, SPACE, "") == "")
+    cond = is_na(c) | c.rlike(BLANK)
     if extra_tokens:
         cond = cond | c.isin(extra_tokens)
     return cond

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinegraft.functions.text import NUMBER_OR_INF, is_blank_or_na, is_na, strip_ws
+from cinegraft.functions.text import PADDED_NUMBER_OR_INF, is_blank_or_na, is_na
 
 BOOLEAN_WORDS = ["true", "false", "0", "1", "yes", "no"]
 
@@ -73,7 +73,7 @@ def profile(df: DataFrame, attributes: Sequence[str], extra_missing: Sequence[st
         "attribute", "cnt",
         missing.alias("missing"),
         F.lower(F.col("value")).isin(BOOLEAN_WORDS).alias("is_bool"),
-        strip_ws(F.col("value")).rlike(NUMBER_OR_INF).alias("is_num"),
+        F.col("value").rlike(PADDED_NUMBER_OR_INF).alias("is_num"),
         F.length("value").alias("len"),
     )
     present = ~F.col("missing")
@@ -106,31 +106,41 @@ def _finish(stats: DataFrame) -> DataFrame:
 
 def approx_profile(df: DataFrame, attributes: Sequence[str], extra_missing: Sequence[str] | None = None,
                    rsd: float = 0.01) -> DataFrame:
-    """The profile from one pass: counts and lengths exact, distinct counts by
-    HyperLogLog (relative error ``rsd``), so only the categorical/textual cut can move."""
+    """The profile without the shuffle of values: counts and lengths exact, distinct
+    counts by HyperLogLog (relative error ``rsd``), so only the categorical/textual
+    cut can move.  Values are unpivoted and aggregated per attribute; partial
+    aggregates (a few per task) are all that crosses the network."""
     spark = df.sparkSession
     attributes = list(attributes)
-    aggs = []
-    for i, a in enumerate(attributes):
-        v = F.col(a).cast("string")
-        miss = is_blank_or_na(v, list(extra_missing or []))
-        pv = F.when(~miss, v)
-        aggs.append(F.struct(
-            F.lit(a).alias("attribute"),
-            F.lit(i).alias("_ord"),
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(miss).alias("m"),
-            F.count(pv).alias("present"),
-            F.approx_count_distinct(pv, rsd).alias("distinct"),
-            F.bool_and(F.when(~miss, F.lower(v).isin(BOOLEAN_WORDS))).alias("bool_all"),
-            F.count_if(~miss & strip_ws(v).rlike(NUMBER_OR_INF)).alias("numeric"),
-            F.sum(F.length(pv)).alias("len_sum"),
-            F.min(F.length(pv)).alias("len_min"),
-            F.max(F.length(pv)).alias("len_max"),
-        ).alias(f"_a{i}"))
-    row = df.agg(*aggs)
-    stats = row.select(F.explode(F.array(*[F.col(f"_a{i}") for i in range(len(attributes))])).alias("s")).select("s.*")
-    return _finish(stats)
+    kv = _unpivot(df, attributes)
+    v = F.col("value")
+    # per-row flags computed once, in a projection below the aggregate
+    flags = kv.select(
+        "attribute",
+        F.when(~is_blank_or_na(v, list(extra_missing or [])), v).alias("present"),
+    ).select(
+        "attribute", "present",
+        F.lower("present").isin(BOOLEAN_WORDS).alias("is_bool"),
+        F.col("present").rlike(PADDED_NUMBER_OR_INF).alias("is_num"),
+        F.length("present").alias("len"),
+    )
+    p = F.col("present")
+    # the sketch is an imperative aggregate without generated code, so it runs
+    # on its own and the exact counters keep whole-stage code generation
+    counters = flags.groupBy("attribute").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(p.isNull()).alias("m"),
+        F.count(p).alias("present"),
+        F.bool_and(F.col("is_bool")).alias("bool_all"),
+        F.count_if(F.col("is_num")).alias("numeric"),
+        F.sum("len").alias("len_sum"),
+        F.min("len").alias("len_min"),
+        F.max("len").alias("len_max"),
+    )
+    sketch = kv.select("attribute", F.when(~is_blank_or_na(v, list(extra_missing or [])), v).alias("present")) \
+        .groupBy("attribute").agg(F.approx_count_distinct("present", rsd).alias("distinct"))
+    stats = counters.join(sketch, "attribute")
+    return _finish(_attribute_list(spark, attributes).join(stats, "attribute", "left"))
 
 
 def null_report(tables: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:

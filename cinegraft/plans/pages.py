@@ -36,7 +36,8 @@ def is_valid_page(status: Column | None = None, html: Column | None = None) -> C
 
 
 def valid_pages(pages: DataFrame) -> DataFrame:
-    return pages.where(is_valid_page())
+    """Usable responses; the plain conjunction lets ``status = 200`` reach the Parquet scan."""
+    return pages.where((F.col("status") == 200) & F.lower(F.col("html")).contains("<html"))
 
 
 def url_slug(url: Column) -> Column:

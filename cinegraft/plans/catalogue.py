@@ -204,6 +204,26 @@ def link_reviews(reviews: DataFrame, index: DataFrame) -> DataFrame:
     return skew_safe_join(once, keys, ["title_key", "year"]).select("review_id", "title_key", "year", "tconst")
 
 
+def title_load(reviews: DataFrame) -> DataFrame:
+    """Reviews per (title_key, year) with their share of all usable reviews.
+
+    Shows how concentrated the feed is on single films before a join on that
+    key; counting is a partial aggregate, so the hot film is summed map-side.
+    """
+    usable = clean_reviews(reviews).where(usable_review())
+    per_key = usable.groupBy("title_key", "release_year").agg(F.count(F.lit(1)).alias("reviews"))
+    total = usable.agg(F.count(F.lit(1)).alias("_total"))
+    return per_key.crossJoin(F.broadcast(total)).select(  # one-row total
+        "title_key", F.col("release_year").alias("year"), "reviews",
+        (F.col("reviews") / F.col("_total")).alias("share"),
+    )
+
+
+def review_title_load(spark: SparkSession, root: str) -> DataFrame:
+    """How the review feed spreads over films: reviews and share per title key and year."""
+    return title_load(read_table(spark, root, "reviews"))
+
+
 def review_title_join(spark: SparkSession, root: str) -> DataFrame:
     """Every review linked to the horror catalogue film it names."""
     return link_reviews(read_table(spark, root, "reviews"), horror_catalogue_index(spark, root))

@@ -4,13 +4,15 @@ from pyspark.sql import functions as F
 
 from cinegraft.plans import entities, pages
 
+# All pages below are made up for these tests.
 DETAIL = """<html><h1 id="firstHeading"><i>Salt Door</i> (film)</h1>
 <table class="infobox wide">
 <tr><th>DIRECTED&nbsp;BY</th><td><a>Mara Quill</a><br><a>Ivo Penn</a></td></tr>
 <tr><th>Running time</th><td>91 minutes<sup>[1]</sup></td></tr>
 </table></html>"""
 
-# unclosed cells and rows, a script and a comment: markup a browser would repair
+# deliberately broken markup, made up for this test: unclosed cells and rows,
+# a script and a comment that a browser would repair or skip
 BROKEN = """<HTML><script>var h1 = "<h1 id='firstHeading'>no</h1>";</script><!-- <h1>no</h1> -->
 <h1 id="firstHeading">  Late   Frost </h1>
 <table class="vevent infobox"><tr><th>Directed  by<td>Ivo Penn<tr><th>Running time<td>1h 30m</table></HTML>"""

@@ -10,6 +10,7 @@ from cinegraft.sources.sinks import write_csv
 
 
 def test_csv_round_trip_keeps_hard_values(spark, scratch):
+    # made-up rows with the values CSV writers get wrong
     rows = [("a,b", 'say "hi"', " padded ", "1990"), ("line\nbreak", "N/A", "", None), ("x", "y", "z", "2001.0")]
     df = spark.createDataFrame(rows, "c1 string, c2 string, c3 string, year string")
     write_csv(df, f"{scratch}/out")
@@ -29,7 +30,7 @@ def test_csv_typed_inference_and_schema(spark, scratch):
 
 
 def test_tsv_dump_nulls_and_short_lines(spark, scratch):
-    path = f"{scratch}/dump.tsv.gz"
+    path = f"{scratch}/dump.tsv.gz"  # a made-up dump with a null marker, a short and a long line
     with gzip.open(path, "wt", encoding="utf-8") as fh:
         fh.write("tconst\taverageRating\tnumVotes\ntt1\t6.5\t10\ntt2\t\\N\t3\ntt3\t7.0\ntt4\t5.0\t1\textra\n")
     got = sorted(tuple(r) for r in read_tsv(spark, path).collect())

@@ -28,3 +28,15 @@ def test_filters(spark):
     got = keep_matching(df, {"kind": "movie"}, {"year": (1970, 2000)})
     assert sorted(r.id for r in got.collect()) == ["\\N", "t1"]
     assert sorted(r.id for r in keep_tagged(df, "genres", "Horror").collect()) == ["t1", "t2"]
+
+
+def test_conform_to_entity_schema(spark):
+    from pyspark.sql import functions as F
+
+    from cinegraft.plans.entities import ENTITY_SCHEMA, conform
+
+    df = spark.createDataFrame([("t1", "Salt Door", "1984")], "id string, t string, y string")
+    out = conform(df, ID=F.col("id"), title=F.col("t"), release_year=F.col("y"))
+    assert out.schema.simpleString() == "struct<" + ",".join(
+        f.replace(" ", ":") for f in ENTITY_SCHEMA.split(", ")) + ">"
+    assert tuple(out.first()) == ("t1", "Salt Door", 1984, "Horror", None, None, None, None)

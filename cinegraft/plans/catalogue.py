@@ -118,6 +118,30 @@ def horror_catalogue_index(spark: SparkSession, root: str) -> DataFrame:
     return horror_index(read_table(spark, root, "catalogue"))
 
 
+def key_collisions(catalogue: DataFrame) -> DataFrame:
+    """Match keys that several different primary titles normalise to.
+
+    ``(title_key, titles, years, lines)``: distinct primary titles, distinct
+    start-year texts and catalogue lines per key, for keys with more than one
+    spelling.  These are the hyphen, punctuation and case variants that the
+    title-key lookup treats as one film within a year.
+    """
+    lines = catalogue.dropDuplicates(["line_no"]).where(complete_line(CATALOGUE_FIELDS))
+    keyed = lines.where((F.col("primary_title") != "") & (F.col("primary_title") != DUMP_NULL)).select(
+        match_key(squish(F.col("primary_title"))).alias("title_key"), "primary_title", "start_year", "line_no",
+    ).where(F.col("title_key") != "")
+    return keyed.groupBy("title_key").agg(
+        F.count_distinct("primary_title").alias("titles"),
+        F.count_distinct("start_year").alias("years"),
+        F.count(F.lit(1)).alias("lines"),
+    ).where(F.col("titles") > 1)
+
+
+def catalogue_key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue title keys shared by differently spelled titles."""
+    return key_collisions(read_table(spark, root, "catalogue"))
+
+
 # ---------------------------------------------------------------- ratings
 
 

@@ -231,19 +231,16 @@ def table_rows(root: Element, cls: str = "wikitable") -> list[tuple]:
 LINK_SCHEMA = "page_id long, scope_rank int, anchor_pos int, href string, raw_text string"
 HEADING_SCHEMA = "page_id long, raw_heading string"
 INFOBOX_SCHEMA = "page_id long, pos int, raw_label string, raw_value string"
-TABLE_ROW_SCHEMA = (
-    "page_id long, table_pos int, row_pos int, raw_headers array<string>, "
-    "raw_tds array<string>, raw_cells array<string>, lead_th boolean"
-)
-DETAIL_SCHEMA = (
-    "page_id long, raw_heading string, "
-    "infobox array<struct<pos:int,raw_label:string,raw_value:string>>"
-)
 
 
-def _pages(pages: DataFrame) -> DataFrame:
+def _pages(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ship_package(pages.sparkSession)
-    return pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("html"))
+    return pages.select(F.col("page_id").cast("long").alias("page_id"), *keep, F.col("html"))
+
+
+def _kept_schema(pages: DataFrame, keep: tuple[str, ...]) -> str:
+    """DDL of pass-through columns, carried beside the extracted ones so no join is needed later."""
+    return "".join(f", {c} {pages.schema[c].dataType.simpleString()}" for c in keep)
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
@@ -287,8 +284,10 @@ def extract_infobox(pages: DataFrame) -> DataFrame:
     return _pages(pages).mapInPandas(run, INFOBOX_SCHEMA)
 
 
-def extract_detail(pages: DataFrame) -> DataFrame:
-    """Heading and infobox rows in one parse per page (for building entity rows)."""
+def extract_detail(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Heading and infobox rows in one parse per page (for building entity rows);
+    ``keep`` names page columns carried through unchanged."""
+    keep = tuple(keep)
 
     def run(batches):
         for pdf in batches:
@@ -299,24 +298,34 @@ def extract_detail(pages: DataFrame) -> DataFrame:
                 boxes.append([
                     {"pos": p, "raw_label": lab, "raw_value": val} for p, lab, val in infobox_rows(root)
                 ])
-            yield pd.DataFrame({
-                "page_id": pdf["page_id"].astype("int64"), "raw_heading": headings, "infobox": boxes,
-            })
+            out = {"page_id": pdf["page_id"].astype("int64")}
+            out.update({c: pdf[c] for c in keep})
+            out.update({"raw_heading": headings, "infobox": boxes})
+            yield pd.DataFrame(out)
 
-    return _pages(pages).mapInPandas(run, DETAIL_SCHEMA)
+    schema = ("page_id long" + _kept_schema(pages, keep) + ", raw_heading string, "
+              "infobox array<struct<pos:int,raw_label:string,raw_value:string>>")
+    return _pages(pages, keep).mapInPandas(run, schema)
 
 
-def extract_table_rows(pages: DataFrame) -> DataFrame:
-    """Every row of every wikitable of each page (see :func:`table_rows`)."""
+def extract_table_rows(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every row of every wikitable of each page (see :func:`table_rows`);
+    ``keep`` names page columns carried through unchanged."""
+    keep = tuple(keep)
+    names = ["page_id", *keep, "table_pos", "row_pos", "raw_headers", "raw_tds", "raw_cells", "lead_th"]
 
     def run(batches):
         for pdf in batches:
             rows = []
-            for pid, html in zip(pdf["page_id"], pdf["html"]):
+            cols = [pdf["page_id"], *[pdf[c] for c in keep], pdf["html"]]
+            for values in zip(*cols):
+                pid, kept, html = values[0], values[1:-1], values[-1]
                 for r in table_rows(parse_document(html)):
-                    rows.append((int(pid),) + r)
-            yield pd.DataFrame(rows, columns=[
-                "page_id", "table_pos", "row_pos", "raw_headers", "raw_tds", "raw_cells", "lead_th",
-            ])
-
-    return _pages(pages).mapInPandas(run, TABLE_ROW_SCHEMA)
+                    rows.append((int(pid), *kept) + r)
+            yield pd.DataFrame(rows, columns=names)
+
+    schema = (
+        "page_id long" + _kept_schema(pages, keep) + ", table_pos int, row_pos int, raw_headers array<string>, "
+        "raw_tds array<string>, raw_cells array<string>, lead_th boolean"
+    )
+    return _pages(pages, keep).mapInPandas(run, schema)

@@ -119,7 +119,7 @@ def detail_entities_with_order(detail_pages: DataFrame) -> DataFrame:
     """Entity rows built from valid detail pages, one per ID, plus ``_name`` and
     ``_page_id`` of the page each row came from (its first page by name)."""
     pages = valid_pages(detail_pages).select("page_id", "name", "html")
-    parsed = H.extract_detail(pages).join(pages.select("page_id", "name"), "page_id")
+    parsed = H.extract_detail(pages, keep=("name",))
     rows = parsed.select(
         "page_id", "name",
         key_in_detail_name(F.col("name")).alias("ID"),
@@ -182,7 +182,7 @@ def list_entities_with_order(list_pages: DataFrame, row_headers: bool = False) -
     """
     pages = valid_pages(list_pages).where(F.lower(F.col("name")).endswith(".html")).select(
         "page_id", "name", "html")
-    raw = H.extract_table_rows(pages).join(pages.select("page_id", "name"), "page_id")
+    raw = H.extract_table_rows(pages, keep=("name",))
     headers = F.transform("raw_headers", lambda h: F.lower(squish(h)))
     idx = F.transform(headers, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
 

@@ -228,7 +228,6 @@ def table_rows(root: Element, cls: str = "wikitable") -> list[tuple]:
 
 # ---------------------------------------------------------------- DataFrame operators
 
-LINK_SCHEMA = "page_id long, scope_rank int, anchor_pos int, href string, raw_text string"
 HEADING_SCHEMA = "page_id long, raw_heading string"
 INFOBOX_SCHEMA = "page_id long, pos int, raw_label string, raw_value string"
 
@@ -243,18 +242,23 @@ def _kept_schema(pages: DataFrame, keep: tuple[str, ...]) -> str:
     return "".join(f", {c} {pages.schema[c].dataType.simpleString()}" for c in keep)
 
 
-def extract_links(pages: DataFrame) -> DataFrame:
-    """Anchors of each page: ``(page_id, scope_rank, anchor_pos, href, raw_text)``."""
+def extract_links(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Anchors of each page: ``(page_id, *keep, scope_rank, anchor_pos, href, raw_text)``."""
+    keep = tuple(keep)
+    names = ["page_id", *keep, "scope_rank", "anchor_pos", "href", "raw_text"]
 
     def run(batches):
         for pdf in batches:
             rows = []
-            for pid, html in zip(pdf["page_id"], pdf["html"]):
+            cols = [pdf["page_id"], *[pdf[c] for c in keep], pdf["html"]]
+            for values in zip(*cols):
+                pid, kept, html = values[0], values[1:-1], values[-1]
                 for i, (scope, href, text) in enumerate(page_links(parse_document(html)), start=1):
-                    rows.append((int(pid), scope, i, href, text))
-            yield pd.DataFrame(rows, columns=["page_id", "scope_rank", "anchor_pos", "href", "raw_text"])
+                    rows.append((int(pid), *kept, scope, i, href, text))
+            yield pd.DataFrame(rows, columns=names)
 
-    return _pages(pages).mapInPandas(run, LINK_SCHEMA)
+    schema = "page_id long" + _kept_schema(pages, keep) + ", scope_rank int, anchor_pos int, href string, raw_text string"
+    return _pages(pages, keep).mapInPandas(run, schema)
 
 
 def extract_headings(pages: DataFrame) -> DataFrame:

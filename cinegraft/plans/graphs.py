@@ -56,9 +56,10 @@ def approx_link_pagerank(spark: SparkSession, root: str, state_path: str | None
 def list_link_graph(list_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Vertices ``page:<name>`` for valid list pages and ``film:<slug>`` for linked
     slugs; one edge per distinct (page, slug)."""
-    pages = valid_pages(list_pages).select("page_id", F.concat(F.lit("page:"), F.col("name")).alias("src"))
-    links = links_of(list_pages).select("page_id", F.concat(F.lit("film:"), F.col("slug")).alias("dst"))
-    edges = links.join(pages, "page_id").select("src", "dst").distinct()
+    pages = valid_pages(list_pages).select(F.concat(F.lit("page:"), F.col("name")).alias("src"))
+    edges = links_of(list_pages, keep=("name",)).select(
+        F.concat(F.lit("page:"), F.col("name")).alias("src"), F.concat(F.lit("film:"), F.col("slug")).alias("dst"),
+    ).distinct()
     vertices = pages.select(F.col("src").alias("node")).unionByName(
         edges.select(F.col("dst").alias("node"))).distinct()
     return vertices, edges

@@ -164,25 +164,27 @@ def wikitable_rows(spark: SparkSession, root: str) -> DataFrame:
     return wikitable_rows_of(read_table(spark, root, "list_pages"))
 
 
-def links_of(list_pages: DataFrame) -> DataFrame:
-    """Article links of valid pages: ``(page_id, pos, scope_rank, href, text, slug)``.
+def links_of(list_pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Article links of valid pages: ``(page_id, pos, scope_rank, href, text, slug, *keep)``.
 
     Anchors under a wikitable come before anchors under a list; kept when the
     href starts with '/wiki/', holds no ':' and the squished text is longer
     than one character; a repeated href keeps its first place in the page.
+    ``keep`` names page columns carried along (constant per page).
     """
-    raw = H.extract_links(valid_pages(list_pages))
+    keep = tuple(keep)
+    raw = H.extract_links(valid_pages(list_pages), keep)
     kept = (
         raw.withColumn("text", squish(F.col("raw_text")))
         .where(F.col("href").startswith("/wiki/") & ~F.col("href").contains(":") & (F.length("text") > 1))
     )
-    first = keep_first(kept.select("page_id", "href", "scope_rank", "anchor_pos", "text"),
+    first = keep_first(kept.select("page_id", "href", "scope_rank", "anchor_pos", "text", *keep),
                        ["page_id", "href"], [F.col("scope_rank"), F.col("anchor_pos")])
     # links of one page are bounded by its size, so a per-page window is safe
     w = Window.partitionBy("page_id").orderBy("scope_rank", "anchor_pos")
     return first.select(
         "page_id", F.row_number().over(w).cast("int").alias("pos"), "scope_rank", "href", "text",
-        slug_of_href(F.col("href")).alias("slug"),
+        slug_of_href(F.col("href")).alias("slug"), *keep,
     )
 
 
@@ -193,8 +195,7 @@ def page_link_extraction(spark: SparkSession, root: str) -> DataFrame:
 
 def _placed_links(list_pages: DataFrame) -> DataFrame:
     """Links with the place order ``(year, name, page_id, pos)`` of their list page."""
-    names = valid_pages(list_pages).select("page_id", "name", year_in_list_name(F.col("name")).alias("year"))
-    return links_of(list_pages).join(names, "page_id")
+    return links_of(list_pages, keep=("name",)).withColumn("year", year_in_list_name(F.col("name")))
 
 
 def _place_order(year: Column) -> list[Column]:

@@ -130,11 +130,14 @@ def infobox_value(infobox: Column, label: str) -> Column:
 
 
 def runtime_minutes(detail_pages: DataFrame) -> DataFrame:
-    """``(page_id, runtime_text, minutes)`` for valid pages with a 'running time' row."""
-    rows = infobox_rows(detail_pages).where(F.lower(F.col("label")) == "running time")
-    first = keep_first(rows.select("page_id", "pos", "value"), ["page_id"], [F.col("pos")])
-    return first.select("page_id", F.col("value").alias("runtime_text"),
-                        duration_minutes(F.col("value")).alias("minutes"))
+    """``(page_id, runtime_text, minutes)`` for valid pages with a 'running time' row.
+
+    The first matching row is picked from each page's own infobox array, so no
+    aggregation (and no shuffle) is needed."""
+    parsed = H.extract_detail(valid_pages(detail_pages).select("page_id", "html"))
+    raw = infobox_value(F.col("infobox"), "running time")
+    return parsed.where(raw.isNotNull()).select(
+        "page_id", squish(raw).alias("runtime_text"), duration_minutes(squish(raw)).alias("minutes"))
 
 
 def infobox_runtime_minutes(spark: SparkSession, root: str) -> DataFrame:

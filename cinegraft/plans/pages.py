@@ -237,16 +237,19 @@ def select_detail_pages(list_pages: DataFrame, detail_pages: DataFrame,
     placed = _placed_links(list_pages).where(F.col("year").between(first_year, last_year))
     tried = keep_first(placed.select("slug", "year", "name", "page_id", "pos"), ["slug"],
                        _place_order(F.col("year")))
+    # the acceptance test runs before the per-slug reduction, so no page body is shuffled
     fetches = keep_first(
-        detail_pages.select(url_slug(F.col("url")).alias("slug"), "page_id", "status", "html")
-        .where(F.col("slug").isNotNull()),
+        detail_pages.select(
+            url_slug(F.col("url")).alias("slug"), "page_id",
+            F.coalesce((F.col("status") == 200) & F.col("html").contains(INFOBOX_MARKER), F.lit(False)).alias("ok"),
+        ).where(F.col("slug").isNotNull()),
         ["slug"], [F.col("page_id")],
     )
     accepted = (
         tried.select("slug", "year", "name", F.col("page_id").alias("tried_page_id"), "pos")
         .join(fetches, "slug")
-        .where((F.col("status") == 200) & F.col("html").contains(INFOBOX_MARKER))
-        .drop("html", "status")
+        .where(F.col("ok"))
+        .drop("ok")
     )
     numbered = assign_ids(accepted, [F.col("year"), F.col("name"), F.col("tried_page_id"), F.col("pos")],
                           id_col="seq", start=1)

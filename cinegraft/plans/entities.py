@@ -169,16 +169,16 @@ def write_detail_entities(spark: SparkSession, root: str, path: str) -> DataFram
 # ---------------------------------------------------------------- table B from list pages
 
 
-def list_entities_with_order(list_pages: DataFrame, row_headers: bool = False) -> DataFrame:
-    """Table B rows from the wikitables of valid list pages, with ``_name`` of their page.
+def list_entity_rows(list_pages: DataFrame, row_headers: bool = False) -> DataFrame:
+    """Candidate table B rows, before de-duplication:
+    ``(page_id, name, table_pos, row_pos, title, director, release_year)``.
 
     Header positions: the last first-row header containing 'film' or 'title',
     and the last containing 'director'.  Data rows hold a td; their cells are
     the td cells, or with ``row_headers`` all th and td cells (the first row of
     each table excluded), so a leading th no longer shifts the row.  An absent
     or out-of-range title position falls back to cell 0; the director then is
-    NULL.  One row per (lower-cased title, year), the first in (page name,
-    table, row) order, numbered ``w000001``...
+    NULL.  Rows with an empty title are dropped.
     """
     pages = valid_pages(list_pages).where(F.lower(F.col("name")).endswith(".html")).select(
         "page_id", "name", "html")
@@ -198,12 +198,18 @@ def list_entities_with_order(list_pages: DataFrame, row_headers: bool = False) -
     n = F.size("_cells")
     tp = F.when(title_pos.isNotNull() & (title_pos < n), title_pos).otherwise(F.lit(0))
     dp = F.when(director_pos.isNotNull() & (director_pos < n), director_pos)
-    picked = rows.select(
+    return rows.select(
         "page_id", "name", "table_pos", "row_pos",
         squish(F.get(F.col("_cells"), tp)).alias("title"),
         squish(F.get(F.col("_cells"), dp)).alias("director"),
         year_in_list_name(F.col("name")).alias("release_year"),
     ).where(F.col("title").isNotNull() & (F.col("title") != ""))
+
+
+def number_list_entities(picked: DataFrame) -> DataFrame:
+    """Table B from candidate rows: one row per (lower-cased title, year), the first
+    in (page name, table, row) order, numbered ``w000001``... in that order;
+    ``_seq`` keeps the number."""
     order = [F.col("name"), F.col("page_id"), F.col("table_pos"), F.col("row_pos")]
     first = keep_first(picked.withColumn("_key", F.lower("title")), ["_key", "release_year"], order)
     numbered = assign_ids(first, order, id_col="_seq", start=1)
@@ -217,6 +223,12 @@ def list_entities_with_order(list_pages: DataFrame, row_headers: bool = False) -
     )
 
 
+def list_entities_with_order(list_pages: DataFrame, row_headers: bool = False) -> DataFrame:
+    """Table B from the wikitables of valid list pages, with ``_seq`` (see
+    :func:`list_entity_rows` and :func:`number_list_entities`)."""
+    return number_list_entities(list_entity_rows(list_pages, row_headers))
+
+
 def entities_from_list_pages(list_pages: DataFrame, row_headers: bool = False) -> DataFrame:
     return list_entities_with_order(list_pages, row_headers).select(*ENTITY_COLUMNS)
 

@@ -48,20 +48,21 @@ def url_slug(url: Column) -> Column:
 # ---------------------------------------------------------------- validation and names
 
 
-def validate_pages(detail: DataFrame, listing: DataFrame) -> DataFrame:
-    """``(source, page_id, valid, reason)``: the first failed check per page."""
+def with_reason(pages: DataFrame, source: str, needs_infobox: bool) -> DataFrame:
+    """``pages`` plus ``source`` and ``reason``: the first failed check, NULL when valid."""
+    reason = (
+        F.when(F.col("status").isNull(), F.lit("no_response"))
+        .when(F.col("status") != 200, F.lit("http_status"))
+        .when(F.col("html").isNull() | ~F.lower(F.col("html")).contains("<html"), F.lit("not_html"))
+    )
+    if needs_infobox:
+        reason = reason.when(~F.col("html").contains(INFOBOX_MARKER), F.lit("no_infobox"))
+    return pages.withColumn("source", F.lit(source)).withColumn("reason", reason)
 
-    def judged(df, source, marker):
-        reason = (
-            F.when(F.col("status").isNull(), F.lit("no_response"))
-            .when(F.col("status") != 200, F.lit("http_status"))
-            .when(F.col("html").isNull() | ~F.lower(F.col("html")).contains("<html"), F.lit("not_html"))
-        )
-        if marker:
-            reason = reason.when(~F.col("html").contains(INFOBOX_MARKER), F.lit("no_infobox"))
-        return df.select(F.lit(source).alias("source"), "page_id", reason.alias("reason"))
 
-    out = judged(detail, "detail", True).unionByName(judged(listing, "list", False))
+def validate_pages(detail: DataFrame, listing: DataFrame) -> DataFrame:
+    """``(source, page_id, valid, reason)``: the first failed check per page."""
+    out = with_reason(detail, "detail", True).unionByName(with_reason(listing, "list", False))
     return out.select("source", "page_id", F.col("reason").isNull().alias("valid"), "reason")
 
 
@@ -71,15 +72,13 @@ def page_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_validated_pages(spark: SparkSession, root: str, clean_path: str, quarantine_path: str) -> None:
-    """Write valid pages to a clean table and failed ones, with their reason, to a quarantine table."""
-    verdicts = page_validation(spark, root)
-    pages = (
-        read_table(spark, root, "detail_pages").withColumn("source", F.lit("detail"))
-        .unionByName(read_table(spark, root, "list_pages").withColumn("source", F.lit("list")))
-        .join(verdicts, ["source", "page_id"])
-    )
-    pages.where("valid").drop("valid", "reason").write.mode("overwrite").parquet(clean_path)
-    pages.where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(quarantine_path)
+    """Write valid pages to a clean table and failed ones, with their reason, to a quarantine table.
+
+    The reason is computed on the page rows themselves, so no page body is shuffled."""
+    pages = with_reason(read_table(spark, root, "detail_pages"), "detail", True).unionByName(
+        with_reason(read_table(spark, root, "list_pages"), "list", False), allowMissingColumns=True)
+    pages.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
+    pages.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
 
 
 def page_name_fields(spark: SparkSession, root: str) -> DataFrame:

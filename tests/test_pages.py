@@ -103,3 +103,20 @@ def test_archive_round_trip(spark, scratch):
     write_page_archive(docs, f"{scratch}/archive")
     back = {r.page_id: r.html for r in spark.read.parquet(f"{scratch}/archive").collect()}
     assert back == {r.page_id: r.html for r in docs.collect()}
+
+
+def test_write_validated_pages(spark, scratch):
+    import os
+
+    from cinegraft.plans.pages import write_validated_pages
+
+    root = f"{scratch}/tables"
+    os.makedirs(root)
+    detail_pages(spark).withColumn("fetched_at", F.current_timestamp()).write.parquet(f"{root}/detail_pages.parquet")
+    spark.createDataFrame([(9, "list_1984.html", "u", 200, LISTING)], PAGE_SCHEMA).write.parquet(
+        f"{root}/list_pages.parquet")
+    write_validated_pages(spark, root, f"{scratch}/clean", f"{scratch}/quarantine")
+    clean = sorted((r.source, r.page_id) for r in spark.read.parquet(f"{scratch}/clean").collect())
+    bad = sorted((r.source, r.page_id, r.reason) for r in spark.read.parquet(f"{scratch}/quarantine").collect())
+    assert clean == [("detail", 1), ("detail", 4), ("detail", 5), ("list", 9)]
+    assert bad == [("detail", 2, "no_infobox"), ("detail", 3, "http_status"), ("detail", 6, "no_response")]

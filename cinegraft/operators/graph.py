@@ -1,17 +1,13 @@
 """Directed link graphs: edges from adjacency rows, degrees and PageRank.
 
-PageRank runs one Spark job per round.  The rank table ``(node, outdeg,
-rank)`` is written at the end of every round to a round folder, which both
-cuts the lineage and lets a stopped run resume from its last finished round.
-The two numbers the next round needs (the change of the round and the rank
-mass of dangling nodes) are collected with ``observe`` during that write, so
-no extra pass is spent on them.
-
-Edges carry ``1 / outdeg(src)`` once.  Each round joins them to the ranks on
-``src``: a broadcast of the rank table when its row count is under a checked
-limit, otherwise a shuffle join that adaptive execution splits when a source
-is hot.  Contributions are summed per ``dst`` with map-side partial
-aggregation, so a hub with a huge in-degree is reduced before the shuffle.
+PageRank runs one Spark job per round.  The table of values is written at the end of every
+round to a round folder, which both cuts the lineage and lets a stopped run resume from its
+last finished round.  The greatest change of the round is collected with ``observe`` during that write.
+
+Edges carry ``damping / outdeg(src)`` once.  Each round joins them to the values on ``src``;
+adaptive execution broadcasts the values if their measured size is small, and splits hot sources otherwise.
+Contributions are summed per node with map-side partial aggregation, so a hub with a huge
+in-degree is reduced before the shuffle.
 """
 
 from __future__ import annotations
@@ -21,8 +17,7 @@ from pyspark.sql import functions as F
 
 from cinegraft.session import scratch_path
 
-BROADCAST_RANKS = 5_000_000
-RANK_SCHEMA = "node string, outdeg long, rank double"
+VALUE_SCHEMA = "node string, x double"
 
 
 def edges_from_rows(rows: DataFrame, fields: str = "fields") -> DataFrame:
@@ -76,68 +71,38 @@ def _last_round(spark, state: str) -> int | None:
     return max(done) if done else None
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
-             max_iter: int = 200, state_path: str | None = None,
-             broadcast_rows: int = BROADCAST_RANKS) -> DataFrame:
+def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 5e-4,
+             max_iter: int = 500, state_path: str | None = None) -> DataFrame:
     """PageRank ``(node, rank)`` with dangling mass spread over all N vertices.
 
-    Iterates ``r(v) = (1-d)/N + d (sum r(u)/outdeg(u) + D/N)`` from ``1/N`` until
-    the L1 change of a round is at most ``tol / N``; since the change shrinks by
-    the damping factor every round, the remaining error is then below about
-    ``5.7 tol / N`` in L1.  ``state_path`` keeps every round; a new call with the
-    same path resumes after the last finished round.
+    Iterates ``x(v) = 1 + d sum x(u)/outdeg(u)`` from 1 until no node changes by more than
+    ``tol``, then divides by the sum of all values.  That gives the same ranks as adding
+    each round's dangling mass, as it only scales them.  ``state_path`` keeps every round; a new call
+    with the same path resumes after the last finished one.  Raises if ``max_iter`` rounds aren't enough.
     """
     spark = vertices.sparkSession
     state = state_path or scratch_path(spark, "pagerank")
-    deg = degrees(vertices, edges).select("node", F.col("out_degree").alias("outdeg"))
-    n = deg.count()
-    if n == 0:
-        return spark.createDataFrame([], "node string, rank double")
-    weighted = (
-        edges.join(deg.withColumnRenamed("node", "src"), "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
-        .persist()
-    )
-    use_broadcast = n <= broadcast_rows
-    base = (1.0 - damping) / n
+    outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("n")).alias("w")).persist()
 
     last = _last_round(spark, state)
     if last is None:
-        start = deg.select("node", F.col("outdeg").cast("long").alias("outdeg"), F.lit(1.0 / n).alias("rank"))
-        start.write.mode("overwrite").parquet(_round_path(state, 0))
+        vertices.select("node", F.lit(1.0).alias("x")).distinct().write.mode("overwrite").parquet(_round_path(state, 0))
         last = 0
-    ranks = spark.read.schema(RANK_SCHEMA).parquet(_round_path(state, last))
-    dangling_mass = ranks.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
-
+    values = spark.read.schema(VALUE_SCHEMA).parquet(_round_path(state, last))
     for rnd in range(last + 1, max_iter + 1):
-        src_ranks = ranks.select(F.col("node").alias("src"), F.col("rank").alias("_r"))
-        if use_broadcast:
-            src_ranks = F.broadcast(src_ranks)
-        contrib = (
-            weighted.join(src_ranks, "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("_r") * F.col("w")).alias("_c"))
-        )
-        new_rank = F.lit(base) + F.lit(damping) * (
-            F.coalesce(F.col("_c"), F.lit(0.0)) + F.lit(dangling_mass / n)
-        )
-        nxt = ranks.join(contrib, "node", "left").select(
-            "node", "outdeg", new_rank.alias("rank"), F.col("rank").alias("_old"),
-        )
-        obs = Observation(f"pagerank_{rnd}")
-        (
-            nxt.observe(
-                obs,
-                F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("change"),
-                F.sum(F.when(F.col("outdeg") == 0, F.col("rank")).otherwise(0.0)).alias("dangling"),
-            )
-            .drop("_old")
+        given = weighted.join(values.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), (F.col("x") * F.col("w")).alias("part"), F.lit(None).cast("double").alias("old"))
+        own = values.select("node", F.lit(1.0).alias("part"), F.col("x").alias("old"))
+        nxt = given.unionByName(own).groupBy("node").agg(F.sum("part").alias("x"), F.max("old").alias("old"))
+        seen = Observation(f"pagerank_{rnd}")
+        nxt.observe(seen, F.max(F.abs(F.col("x") - F.col("old"))).alias("change")).drop("old") \
             .write.mode("overwrite").parquet(_round_path(state, rnd))
-        )
-        metrics = obs.get
-        dangling_mass = metrics["dangling"] or 0.0
-        ranks = spark.read.schema(RANK_SCHEMA).parquet(_round_path(state, rnd))
-        if (metrics["change"] or 0.0) <= tol / n:
+        values = spark.read.schema(VALUE_SCHEMA).parquet(_round_path(state, rnd))
+        if (seen.get["change"] or 0.0) <= tol:
             break
+    else:
+        raise RuntimeError(f"PageRank didn't converge in {max_iter} rounds; {state} keeps them")
     weighted.unpersist()
-    return ranks.select("node", "rank")
+    total = values.agg(F.sum("x")).first()[0]
+    return values.select("node", (F.col("x") / F.lit(total)).alias("rank"))

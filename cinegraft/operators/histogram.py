@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 
 def histogram(values: DataFrame, value_col: str, series: Sequence[str] = (), bins: int = 20,
-              edges_by: Sequence[str] | None = None) -> DataFrame:
+              edges_by: Sequence[str] | None = None, expected: DataFrame | None = None) -> DataFrame:
     """Bin ``value_col`` per ``series`` key; ``edges_by`` (a prefix of ``series``) lets
     several series share edges.  Returns ``series..., bin, lo, hi, count`` with empty
-    bins included; a series without values gives no rows."""
+    bins included; a series without values gives no rows, unless ``expected`` lists its key
+    and the edges that it shares come from other series."""
     series = list(series)
     edges_by = series if edges_by is None else list(edges_by)
     v = values.select(*series, F.col(value_col).cast("double").alias("_v")).where(
@@ -48,7 +49,7 @@ def histogram(values: DataFrame, value_col: str, series: Sequence[str] = (), bin
     )
     counts = joined.withColumn("bin", corrected).groupBy(*series, "bin").count()
 
-    present = v.select(*series).distinct()
+    present = (v if expected is None else expected).select(*series).distinct()
     frame = present.join(F.broadcast(rng), edges_by) if edges_by else present.crossJoin(F.broadcast(rng))
     frame = frame.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return (

@@ -137,18 +137,22 @@ class _TreeBuilder(HTMLParser):
         top = self.stack[-1]
         if top.tag in NO_TEXT:
             return
-        top.children.append(data)
+        if top.children and isinstance(top.children[-1], str):  # a bare "<" comes as a piece of its own
+            top.children[-1] += data
+        else:
+            top.children.append(data)
+
+    def parse_marked_section(self, i, report=1):
+        """Any ``<![...`` is a comment up to the next ``>``, also one of an unknown kind."""
+        return self.parse_bogus_comment(i)
 
 
 def parse_document(html: str | None) -> Element:
     """Parse markup into an element tree; broken markup is repaired, never rejected."""
     builder = _TreeBuilder()
     if html:
-        try:
-            builder.feed(html)
-            builder.close()
-        except Exception:  # html.parser gives up only on pathological input
-            pass
+        builder.feed(html)
+        builder.close()
     return builder.root
 
 

@@ -69,13 +69,15 @@ def profile(df: DataFrame, attributes: Sequence[str], extra_missing: Sequence[st
     attributes = list(attributes)
     kv = _unpivot(df, attributes)
     missing = is_blank_or_na(F.col("value"), list(extra_missing or []))
-    per_value = kv.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("cnt")).select(
-        "attribute", "cnt",
+    # a digest stands for each longer value, so that no text is shuffled to count distinct ones
+    digest = F.when(F.length("value") > 32, F.sha2("value", 256)).otherwise(F.col("value"))
+    per_value = kv.select(
+        "attribute", digest.alias("digest"),
         missing.alias("missing"),
         F.lower(F.col("value")).isin(BOOLEAN_WORDS).alias("is_bool"),
         F.col("value").rlike(PADDED_NUMBER_OR_INF).alias("is_num"),
         F.length("value").alias("len"),
-    )
+    ).groupBy("attribute", "digest", "missing", "is_bool", "is_num", "len").agg(F.count(F.lit(1)).alias("cnt"))
     present = ~F.col("missing")
     stats = per_value.groupBy("attribute").agg(
         F.sum("cnt").alias("n"),

@@ -25,6 +25,7 @@ from cinegraft.functions.text import (
 from cinegraft.operators.joins import skew_safe_join
 from cinegraft.operators.ordering import keep_first, keep_last
 from cinegraft.plans.entities import ENTITY_COLUMNS, list_page_entities, row_count_flag
+from cinegraft.session import output_path
 from cinegraft.sources.delimited import resolve_columns
 from cinegraft.sources.sinks import write_csv
 from cinegraft.sources.tables import read_table
@@ -84,10 +85,13 @@ def catalogue_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingest_catalogue(read_table(spark, root, "catalogue"))[0]
 
 
-def write_catalogue(spark: SparkSession, root: str, typed_path: str, quarantine_path: str) -> None:
+def write_catalogue(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Writes the typed table and the quarantined lines below ``path``; returns the typed table."""
+    path = path or output_path(spark, "catalogue")
     typed, quarantine = ingest_catalogue(read_table(spark, root, "catalogue"))
-    typed.write.mode("overwrite").parquet(typed_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    typed.write.parquet(f"{path}/typed")
+    quarantine.write.parquet(f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/typed")
 
 
 def horror_index(catalogue: DataFrame, first_year: int = 1970, last_year: int = 2000,
@@ -211,10 +215,13 @@ def review_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingest_reviews(read_table(spark, root, "reviews"))[0]
 
 
-def write_reviews(spark: SparkSession, root: str, clean_path: str, quarantine_path: str) -> None:
+def write_reviews(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Writes the clean review table and the quarantined reviews below ``path``; returns the clean table."""
+    path = path or output_path(spark, "reviews")
     clean, quarantine = ingest_reviews(read_table(spark, root, "reviews"))
-    clean.write.mode("overwrite").parquet(clean_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    clean.write.parquet(f"{path}/clean")
+    quarantine.write.parquet(f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/clean")
 
 
 def link_reviews(reviews: DataFrame, index: DataFrame) -> DataFrame:
@@ -306,6 +313,15 @@ def write_enriched(spark: SparkSession, root: str, path: str) -> DataFrame:
     return row_count_flag("catalog_enrichment", b)
 
 
+def rating_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Films of the horror index per decade, and the share of them with a numeric current rating."""
+    rated = latest_ratings(spark, root).select("tconst", F.col("rating").isNotNull().alias("has"))
+    films = horror_catalogue_index(spark, root).select("tconst", "year").join(rated, "tconst", "left")
+    counts = films.groupBy((F.floor(F.col("year") / 10) * 10).cast("int").alias("decade")).agg(
+        F.count(F.lit(1)).alias("films"), F.count_if(F.coalesce("has", F.lit(False))).alias("rated"))
+    return counts.withColumn("share", F.col("rated") / F.col("films"))
+
+
 def row_count_check(spark: SparkSession, root: str, target: int = 1000) -> DataFrame:
     """Row counts of both builds of table B, flagged under ``target``; never fails."""
     return row_count_flag("list_page_entities", list_page_entities(spark, root), target).unionByName(

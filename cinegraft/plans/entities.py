@@ -24,6 +24,7 @@ from cinegraft.functions.text import (
 from cinegraft.operators import html as H
 from cinegraft.operators.ordering import assign_ids, keep_first
 from cinegraft.plans.pages import infobox_value, valid_pages
+from cinegraft.session import kept, output_path
 from cinegraft.sources.sinks import write_csv, write_single_text
 from cinegraft.sources.tables import read_table
 
@@ -105,10 +106,10 @@ def entity_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return csv_records(read_table(spark, root, "wiki_films"))
 
 
-def export_entity_csv(spark: SparkSession, root: str, path: str) -> DataFrame:
+def export_entity_csv(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write the export as a single UTF-8 CSV file under ``path`` (overwriting) and return its records."""
-    records = entity_csv_export(spark, root)
-    write_single_text(records, path, "record_no", "record")
+    records = kept(entity_csv_export(spark, root), "records")
+    write_single_text(records, path or output_path(spark, "table-a-export"), "record_no", "record")
     return records
 
 
@@ -159,10 +160,10 @@ def detail_entities_first_1000(spark: SparkSession, root: str, limit: int = 1000
     return rows.orderBy("_name", "_page_id").limit(limit).select(*ENTITY_COLUMNS)
 
 
-def write_detail_entities(spark: SparkSession, root: str, path: str) -> DataFrame:
+def write_detail_entities(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write table A as a headed CSV in page name order, empty field for NULL."""
-    rows = detail_entities_with_order(read_table(spark, root, "detail_pages"))
-    write_csv(rows.orderBy("_name", "_page_id").select(*ENTITY_COLUMNS), path)
+    rows = kept(detail_entities_with_order(read_table(spark, root, "detail_pages")), "table-a")
+    write_csv(rows.orderBy("_name", "_page_id").select(*ENTITY_COLUMNS), path or output_path(spark, "table-a"))
     return rows.select(*ENTITY_COLUMNS)
 
 

@@ -34,20 +34,14 @@ def link_graph_vertices(spark: SparkSession, root: str) -> DataFrame:
     return degrees(vertices, edges)
 
 
-# The L1 error after a round is at most d/(1-d) times that round's change, and
-# no rank is below (1-d)/N; a change under EXACT_TOL/N therefore keeps every
-# rank within 1e-3 relative: 0.85/0.15 * 2.5e-5 < 1e-3 * 0.15.
-EXACT_TOL = 2.5e-5
-
-
 def link_pagerank(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
     """PageRank (damping 0.85, dangling mass spread evenly) of every node of the link graph."""
     vertices, edges = link_graph(spark, root)
-    return pagerank(vertices, edges, tol=EXACT_TOL, state_path=state_path)
+    return pagerank(vertices, edges, state_path=state_path)
 
 
 def approx_link_pagerank(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
-    """A cheaper PageRank that stops early: its L1 error stays a fraction of 1/N,
+    """A cheaper PageRank that stops early: each node's error stays a fraction of 1/N,
     so heavy nodes (rank of 10/N and more) are within a few percent."""
     vertices, edges = link_graph(spark, root)
     return pagerank(vertices, edges, tol=0.05, state_path=state_path)
@@ -68,4 +62,4 @@ def list_link_graph(list_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def list_link_pagerank(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
     """PageRank of list pages and the film articles they link."""
     vertices, edges = list_link_graph(read_table(spark, root, "list_pages"))
-    return pagerank(vertices, edges, tol=EXACT_TOL, state_path=state_path)
+    return pagerank(vertices, edges, state_path=state_path)

@@ -22,6 +22,7 @@ from cinegraft.functions.text import (
 )
 from cinegraft.operators import html as H
 from cinegraft.operators.ordering import assign_ids, keep_first
+from cinegraft.session import kept, output_path
 from cinegraft.sources.sinks import write_page_archive
 from cinegraft.sources.tables import read_table
 
@@ -265,12 +266,12 @@ def detail_page_selection(spark: SparkSession, root: str) -> DataFrame:
                                read_table(spark, root, "detail_pages")).drop("tried_page_id")
 
 
-def store_selected_pages(spark: SparkSession, root: str, archive_path: str) -> DataFrame:
+def store_selected_pages(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
     """Store each accepted page's html under its file name, partitioned by year."""
     detail = read_table(spark, root, "detail_pages")
-    chosen = detail_page_selection(spark, root)
+    chosen = kept(detail_page_selection(spark, root), "selection")
     stored = chosen.join(detail.select("page_id", "html"), "page_id")
-    write_page_archive(stored.select("year", "page_id", "file_name", "html"), archive_path)
+    write_page_archive(stored.select("year", "page_id", "file_name", "html"), archive_path or output_path(spark, "selected-pages"))
     return chosen
 
 
@@ -314,11 +315,11 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     return archive_index(read_table(spark, root, "detail_pages"))
 
 
-def write_archive(spark: SparkSession, root: str, archive_path: str) -> DataFrame:
+def write_archive(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
     """Store valid detail pages partitioned by name year (overwriting an earlier run)
     and return the index of what was written."""
     pages = valid_pages(read_table(spark, root, "detail_pages")).select(
         "page_id", year_in_detail_name(F.col("name")).alias("year"), F.col("name").alias("file_name"), "html",
     )
-    write_page_archive(pages, archive_path)
+    write_page_archive(pages, archive_path or output_path(spark, "page-archive"))
     return page_archive(spark, root)

@@ -10,6 +10,7 @@ from cinegraft.operators.histogram import histogram
 from cinegraft.operators.profiling import approx_profile, null_report as null_report_of, profile
 from cinegraft.plans.catalogue import CATALOGUE_FIELDS
 from cinegraft.plans.entities import ENTITY_COLUMNS, RAW_ENTITY_COLUMNS, entities_from_detail_pages
+from cinegraft.session import kept, output_path
 from cinegraft.sources.sinks import write_csv
 from cinegraft.sources.tables import read_table
 
@@ -21,9 +22,10 @@ def entity_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile(read_table(spark, root, "wiki_films"), RAW_ENTITY_COLUMNS)
 
 
-def write_entity_profile(spark: SparkSession, root: str, path: str) -> DataFrame:
-    out = entity_profile(spark, root)
-    write_csv(out.coalesce(1), path)  # one row per attribute
+def write_entity_profile(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The profile of table A, also written as CSV."""
+    out = kept(entity_profile(spark, root), "profile")
+    write_csv(out.coalesce(1), path or output_path(spark, "profile"))  # one row per attribute
     return out
 
 
@@ -86,7 +88,10 @@ def shared_edge_histograms(spark: SparkSession, root: str, bins: int = 20) -> Da
         for series, df in (("A", a), ("B", b)):
             part = _numbers(df, attr, attribute=attr, series=series)
             values = part if values is None else values.unionByName(part)
-    return histogram(values, "value", ["attribute", "series"], bins, edges_by=["attribute"])
+    both = spark.range(1).select(
+        F.explode(F.array(F.lit("release_year"), F.lit("runtime_minutes"))).alias("attribute"), F.array(F.lit("A"), F.lit("B")).alias("series")
+    ).withColumn("series", F.explode("series"))
+    return histogram(values, "value", ["attribute", "series"], bins, edges_by=["attribute"], expected=both)
 
 
 def histogram_or_lengths(spark: SparkSession, root: str, bins: int = 20) -> DataFrame:

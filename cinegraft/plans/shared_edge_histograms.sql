@@ -8,7 +8,7 @@ b0 AS (SELECT v.*, rw.lo, rw.hi, rw.w, least(greatest(floor((v.value - rw.lo) /
 b AS (SELECT *, CAST(CASE WHEN value < lo + est * w AND est > 0 THEN est - 1
                           WHEN value >= lo + (est + 1) * w AND est < 19 THEN est + 1 ELSE est END AS INTEGER) AS bin FROM b0),
 c AS (SELECT attribute, series, bin, count(*) AS n FROM b GROUP BY attribute, series, bin),
-p AS (SELECT DISTINCT attribute, series FROM v),
+p AS (SELECT DISTINCT attribute, s.series FROM v CROSS JOIN (VALUES ('A'), ('B')) s(series)),
 g AS (SELECT p.attribute, p.series, rw.lo, rw.hi, rw.w, CAST(bn AS INTEGER) AS bin FROM p JOIN rw ON p.attribute = rw.attribute, range(20) t(bn))
 SELECT g.attribute, g.series, g.bin, g.lo + g.bin * g.w AS lo,
        CASE WHEN g.bin = 19 THEN g.hi ELSE g.lo + (g.bin + 1) * g.w END AS hi,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "cinegraft.output.dir"
 
@@ -42,6 +42,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/cinegraft-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_status(spark: SparkSession, path: str):
+    """What the path's own file system says of it; None if there is nothing."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(place) if files.exists(place) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _file_status(spark, path) is not None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    status = _file_status(spark, path)
+    return status is not None and status.isDirectory()
+
+
 def output_root(spark: SparkSession) -> str:
     """Where jobs write their published files (CSV tables, archives, reports).
 
@@ -53,6 +69,18 @@ def output_root(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/cinegraft-output"
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's published files, so that no earlier output is overwritten."""
+    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the checkpoint root and read again, for results that are used twice."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 _shipped: set[str] = set()
 
 

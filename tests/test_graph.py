@@ -1,6 +1,7 @@
 """Adjacency parsing and PageRank on a small invented graph with a cycle,
 a repeated edge, blank fields, a blank line and an isolated node."""
 
+import pytest
 from cinegraft.operators.graph import degrees, pagerank
 from cinegraft.plans.graphs import adjacency_rows
 from cinegraft.operators.graph import edges_from_rows, vertices_from_rows
@@ -42,7 +43,8 @@ def test_pagerank_exact_values(spark, scratch):
 
 def test_pagerank_resumes(spark, scratch):
     v, e = graph(spark, LINES[:5])
-    pagerank(v, e, tol=1e-6, max_iter=3, state_path=f"{scratch}/pr")
+    with pytest.raises(RuntimeError):  # stopped before it converged; its rounds are kept
+        pagerank(v, e, tol=1e-6, max_iter=3, state_path=f"{scratch}/pr")
     resumed = {r.node: r.rank for r in pagerank(v, e, tol=1e-6, state_path=f"{scratch}/pr").collect()}
     fresh = {r.node: r.rank for r in pagerank(v, e, tol=1e-6, state_path=f"{scratch}/pr2").collect()}
     assert all(abs(resumed[k] - fresh[k]) < 1e-8 for k in fresh)

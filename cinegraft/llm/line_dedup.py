@@ -60,9 +60,7 @@ def _word_sets(docs: DataFrame, ranks: Column) -> DataFrame:
 def _candidates(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets with a rare word in common that may be similar, ``a`` after ``b``."""
     a, b = later.alias("a"), earlier.alias("b")
-    return a.join(b, F.expr("a.word = b.word and struct(b.doc_id, b.row, b.line) < struct(a.doc_id, a.row, a.line)") & F.expr(_possible(percent))).select(
-        F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")
-    )
+    return a.join(b, F.expr(f"a.word = b.word and b.id < a.id and {_possible(percent)}")).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
 def _possible(percent: int) -> str:
@@ -78,20 +76,20 @@ def _possible(percent: int) -> str:
 def _verified(docs: DataFrame, ranks: Column, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The sets ``a`` of pairs that are similar indeed; their words are read again."""
     pairs = stored(pairs.distinct(), "line-pairs")
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    places = stored(sets.join(wanted, "set_id", "left_semi").select("row", "line", "set_id"), "line-places")
+    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    places = stored(sets.join(wanted, "id", "left_semi").select("row", "line", "id"), "line-places")
     rows = stored(places.select("row").distinct(), "line-rows")
     words = stored(
         _word_sets(docs.join(sized(rows, 16), "row", "left_semi"), ranks)
-        .join(places, ["row", "line"]).select("set_id", "words").dropDuplicates(["set_id"]),
+        .join(places, ["row", "line"]).select("id", "words").dropDuplicates(["id"]),
         "line-words",
     )
     common = F.size(F.array_intersect("one", "other"))
     return (
-        pairs.join(words.select(F.col("set_id").alias("a"), F.col("words").alias("one")), "a")
-        .join(words.select(F.col("set_id").alias("b"), F.col("words").alias("other")), "b")
+        pairs.join(words.select(F.col("id").alias("a"), F.col("words").alias("one")), "a")
+        .join(words.select(F.col("id").alias("b"), F.col("words").alias("other")), "b")
         .filter(100 * common >= percent * (F.size("one") + F.size("other") - common))
-        .select(F.col("a").alias("set_id")).distinct()
+        .select(F.col("a").alias("id")).distinct()
     )
 
 
@@ -110,23 +108,23 @@ def repeated_lines(docs: DataFrame, percent: int = 85) -> DataFrame:
         ),
         "lines",
     )
+    # sorted by place, so that an id tells which of two sets comes first
     sets = stored(
         lines.groupBy("set_id", "n", "low", "high", "rare").agg(F.min(F.struct("doc_id", "row", "line")).alias("at"))
-        .select("set_id", "n", "low", "high", "rare", "at.*"),
+        .repartitionByRange("at").sortWithinPartitions("at")
+        .select(F.monotonically_increasing_id().alias("id"), "n", "low", "high", "rare", "at.row", "at.line"),
         "line-sets",
     )
-    rare = sets.select("set_id", "n", "low", "high", "doc_id", "row", "line", F.posexplode("rare").alias("place", "word"))
-    in_order = Window.partitionBy("word").orderBy("doc_id", "row", "line")
-    first = F.first(F.struct("set_id", "n", "low", "high", "place")).over(in_order)
+    rare = sets.select("id", "n", "low", "high", F.posexplode("rare").alias("place", "word"))
+    first = F.first(F.struct("id", "n", "low", "high", "place")).over(Window.partitionBy("word").orderBy("id"))
     near_first = (
-        rare.withColumn("b", first).filter("set_id <> b.set_id")
-        .withColumn("a", F.struct("n", "low", "high", "place")).filter(_possible(percent))
-        .select(F.col("set_id").alias("a"), F.col("b.set_id").alias("b"))
+        rare.withColumn("b", first).filter("id <> b.id").withColumn("a", F.struct("n", "low", "high", "place")).filter(_possible(percent))
+        .select(F.col("id").alias("a"), F.col("b.id").alias("b"))
     )
     gone = stored(_verified(docs, ranks, sets, near_first, percent), "lines-near-first")
-    left = rare.join(sized(gone, 16), "set_id", "left_anti")
+    left = rare.join(sized(gone, 16), "id", "left_anti")
     more = _verified(docs, ranks, sets, _candidates(left, rare, percent), percent)
-    kept = sets.join(gone.union(more), "set_id", "left_anti").select("row", "line")
+    kept = sets.join(gone.union(more), "id", "left_anti").select("row", "line")
     return lines.select("row", "line").distinct().join(kept, ["row", "line"], "left_anti").groupBy("row").agg(F.collect_list("line").alias("removed"))
 
 

@@ -25,9 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinegraft.llm.components import components
-from cinegraft.llm.tables import sized, stored
+from cinegraft.llm.tables import prepare_python, sized, stored
 from cinegraft.llm.word_arrays import in_chunks, mix, shingle_sets, words_of
-from cinegraft.session import ship_package
 
 TILE_SHINGLES = 1_000_000
 
@@ -55,7 +54,7 @@ def _band_keys(hashes: np.ndarray, bounds: np.ndarray, bands: int, rows: int, se
 
 def signatures(docs: DataFrame, size: int = 5, bands: int = 10, rows: int = 2, seed: int = 7) -> DataFrame:
     """``doc_id, n_shingles, set_id, keys`` for each row of ``docs`` (``doc_id, text``)."""
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -14,9 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinegraft.llm.tables import stored
+from cinegraft.llm.tables import prepare_python, stored
 from cinegraft.llm.word_arrays import IS_SPACE, in_chunks, mix, windows, words_of
-from cinegraft.session import ship_package
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CONTINUES = (np.arange(256) & 0xC0) == 0x80  # further bytes of a UTF-8 character
@@ -43,7 +42,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     A null text has no words.  ``n_repeat_words`` counts the words in any run of three that the text has twice or more.
     """
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
     names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

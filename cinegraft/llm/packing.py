@@ -25,10 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinegraft.llm.tables import stored
+from cinegraft.llm.tables import prepare_python, stored
 from cinegraft.llm.tokens import BytePairs
 from cinegraft.llm.word_arrays import in_chunks
-from cinegraft.session import ship_package
 
 _RANKS = 1 << 44  # more than there are pieces of one length
 
@@ -152,7 +151,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
     longer than ``capacity`` is cut: its first piece takes what is over, the others are full.
     ``token_ids`` holds little-endian unsigned 32-bit ids.
     """
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
     with open(tokenizer, encoding="utf-8") as f:
         pairs = docs.sparkSession.sparkContext.broadcast(f.read())
 
@@ -189,7 +188,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, groups: int = 512) -> D
 
     ``pieces`` has a column ``length`` from 1 to ``capacity``; names ``part`` and ``rank`` are taken.
     """
-    ship_package(pieces.sparkSession)
+    prepare_python(pieces.sparkSession)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     rows = stored(pieces.mapInPandas(_numbered, f"{schema}, part int, rank long"), "pieces")
     per_part = rows.groupBy("length", "part").count()

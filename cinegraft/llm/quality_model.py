@@ -14,9 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinegraft.llm.tables import sized, stored
+from cinegraft.llm.tables import prepare_python, sized, stored
 from cinegraft.llm.word_arrays import in_chunks
-from cinegraft.session import ship_package
 
 
 def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -25,13 +24,13 @@ def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b"\n\n" + b"\n\n".join([*encoded, b""]), dtype=np.uint8).astype(np.int32)
     codes = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
     lengths = np.array([len(e) for e in encoded], dtype=np.int64)
-    inside = np.repeat(np.cumsum(np.concatenate([[0], lengths[:-1] + 2])) - np.cumsum(np.concatenate([[0], lengths[:-1]])), lengths)
+    inside = np.repeat(2 * np.arange(len(lengths)), lengths)  # two line feeds more before each text
     return codes[inside + np.arange(len(inside))], np.cumsum(np.concatenate([[0], lengths]))
 
 
 def trigram_counts(docs: DataFrame) -> DataFrame:
     """``gram, n`` over all texts of ``docs``; every task adds up its own first."""
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -82,7 +81,7 @@ def log_probabilities(grams: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 def perplexities(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """``docs`` with ``perplexity`` per byte in place of ``text``; null for a null or empty text."""
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
     known = counts.toPandas()  # at most 2**24 rows
     model = docs.sparkSession.sparkContext.broadcast(log_probabilities(known["gram"].to_numpy(), known["n"].to_numpy()))
 

@@ -15,8 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinegraft.llm.tables import stored
-from cinegraft.session import ship_package
+from cinegraft.llm.tables import prepare_python, stored
 
 #: the kinds that are always reported, in the order in which spans with one start are listed
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -72,7 +71,7 @@ def scan_secrets(files: DataFrame, few_owners: int = 2) -> DataFrame:
     those of kind ``token`` that at most ``few_owners`` owners have.  ``start`` and ``end`` count code points.  A null
     text counts as empty; a null owner or repository counts as none.
     """
-    ship_package(files.sparkSession)
+    prepare_python(files.sparkSession)
     scanned = stored(
         files.select(F.col("doc_id").cast("long"), F.col("repository").cast("string"), F.col("owner").cast("string"), "text").mapInPandas(
             _scan,

@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinegraft.session import scratch_path
+from cinegraft.session import scratch_path, ship_package
 
 BROADCAST_BYTES = 32 << 20
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def prepare_python(spark: SparkSession) -> None:
+    """Makes this package importable in Python workers, which get 1,000 rows at a time.
+
+    Spark's default of 10,000 texts takes hundreds of megabytes in every worker; another setting than the default is left as it is.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_ROWS) == "10000":
+        spark.conf.set(BATCH_ROWS, "1000")
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet and read again: computed once, with a size that the planner knows."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 
@@ -40,12 +41,16 @@ class BytePairs:
             special = {t["content"] for t in json.loads(pairs)["added_tokens"]}
             ranks = {bytes(letters[c] for c in token): i for token, i in json.loads(pairs)["model"]["vocab"].items() if token not in special}
             fast = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-            slow = Tokenizer.from_str(pairs)
-            slow.encode_special_tokens = True
+
+            @lru_cache(maxsize=1)
+            def slow() -> Tokenizer:  # few tasks need it
+                tokenizer = Tokenizer.from_str(pairs)
+                tokenizer.encode_special_tokens = True
+                return tokenizer
 
             def encode(text: str) -> np.ndarray:
                 if len(text) > _LONG and max(map(len, text.split()), default=_LONG + 1) > _LONG:
-                    return np.array(slow.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+                    return np.array(slow().encode(text, add_special_tokens=False).ids, dtype=np.uint32)
                 return fast.encode_to_numpy(text, disallowed_special=())
 
             _LOADED[key] = encode

@@ -15,8 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinegraft.llm.tables import stored
-from cinegraft.session import ship_package
+from cinegraft.llm.tables import prepare_python, stored
 
 
 class SlicedBlock:
@@ -105,7 +104,7 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int =
     scores are ranked by id.  A null vector, or one with a null, infinite or undefined component, takes no part; where lengths differ, missing
     components are 0.  Blocks of queries meet blocks of rows, so that a task holds one of each.
     """
-    ship_package(vectors.sparkSession)
+    prepare_python(vectors.sparkSession)
 
     def whole(df: DataFrame) -> DataFrame:
         fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))

@@ -58,7 +58,7 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def in_chunks(texts: Sequence[str | None], limit: int = 2_000_000) -> Iterator[slice]:
+def in_chunks(texts: Sequence[str | None], limit: int = 500_000) -> Iterator[slice]:
     """Slices of ``texts`` of about ``limit`` characters, so that arrays stay small; each text is whole."""
     begin = size = 0
     for i, text in enumerate(texts):

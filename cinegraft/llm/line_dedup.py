@@ -6,7 +6,7 @@ An exact set-similarity join over the lines' sets of words, in DataFrame functio
   hash, so that the table of ranks has a fixed size; any common order gives right results.
 * Lines with equal sets are one; the first stands for all.
 * Two sets that are similar enough have one of their rarest words in common (prefix filter).
-  Lengths, the common word's positions and a 128-bit map of each set rule out most pairs.
+  Lengths, the common word's positions and a 64-bit map of each set rule out most pairs.
 * First every line is held against the earliest one with the same rare word.  Lines that this
   doesn't remove are held against all earlier ones.  So many variants of a line don't give all pairs.
 * What is left is verified on the full sets.
@@ -19,42 +19,53 @@ from pyspark.sql import functions as F
 
 from cinegraft.llm.tables import sized, stored
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 16
 SPACES = r"[\x20\x09-\x0D]+"
 
 
-def _ranks(docs: DataFrame) -> Column:
+def _words(line: str) -> Column:
+    """The words of a line without line feeds, and maybe empty strings; most lines have no white space but single spaces."""
+    others = " or ".join(f"contains({line}, '{c}')" for c in ("\\t", "\\u000B", "\\u000C", "\\r"))
+    return F.when(F.expr(others), F.split(line, SPACES)).otherwise(F.split(line, " "))
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, row, line, text`` of each line that has a word."""
+    return docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line", "text")).filter(r"text rlike '[^\\x20\\x09-\\x0D]'")
+
+
+def _ranks(lines: DataFrame) -> Column:
     """A constant array: for each bucket of words, the logarithm of its count in half steps."""
-    counts = (
-        docs.select(F.explode(F.split("text", SPACES)).alias("word")).filter("word <> ''")
-        .groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).count()
-    )
+    words = lines.select(F.explode(_words("text")).alias("word"))
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(BUCKETS - 1).alias("bucket")).count()
     steps = dict(counts.select("bucket", F.floor(F.log2("count") * 2).cast("int")).collect())  # at most BUCKETS rows
     return F.split(F.lit(",".join(str(steps.get(b, 0)) for b in range(BUCKETS))), ",").cast("array<bigint>")
 
 
-def _word_set(line: Column, ranks: Column) -> Column:
+def _word_set(line: str, ranks: Column) -> Column:
     """The distinct words of a line as positive numbers, from the rarest to the most frequent."""
 
     def number(word: Column) -> Column:
-        rank = F.get(ranks, F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int"))
-        return F.shiftleft(rank, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+        rank = F.coalesce(F.get(ranks, word.bitwiseAND(BUCKETS - 1).cast("int")), F.lit(0))
+        return F.shiftleft(rank, 56).bitwiseOR(F.shiftrightunsigned(word, 8))
 
-    return F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split(line, SPACES), ""), number)))
+    hashes = F.array_distinct(F.transform(_words(line), lambda word: F.xxhash64(word)))
+    return F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), number))
 
 
-def _map(half: int) -> Column:
-    """One half of a map of 128 bits, of which each word sets one."""
-    return F.expr(
-        "aggregate(words, 0L, (bits, w) -> "
-        f"if((shiftright(w, 16) & 1) = {half}, bits | shiftleft(1L, cast(shiftright(w, 10) & 63 as int)), bits))"
-    )
+def _map() -> Column:
+    """64 bits, of which each word sets one."""
+    return F.expr("aggregate(words, 0L, (bits, w) -> bits | shiftleft(1L, cast(w & 63 as int)))")
 
 
-def _word_sets(docs: DataFrame, ranks: Column) -> DataFrame:
-    """``doc_id, row, line, words`` of each line that has a word."""
-    lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    return lines.select("doc_id", "row", "line", _word_set(F.col("text"), ranks).alias("words")).filter("size(words) > 0")
+def _possible(percent: int) -> str:
+    """Whether sizes, the places of the common word and the maps of ``a`` and ``b`` allow the overlap that is needed."""
+    need = f"{percent} * (a.n + b.n)"
+    return (
+        f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"
+        f" and {100 + percent} * (least(a.n - a.place, b.n - b.place) + least(a.place, b.place)) >= {need}"
+        f" and {100 + percent} * (a.n + b.n - bit_count(a.map ^ b.map)) >= 2 * {need}"
+    )
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
@@ -63,25 +74,15 @@ def _candidates(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame
     return a.join(b, F.expr(f"a.word = b.word and b.id < a.id and {_possible(percent)}")).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
-def _possible(percent: int) -> str:
-    """Whether sizes, the positions of the common word and the maps allow the overlap that is needed."""
-    need = f"{percent} * (a.n + b.n)"
-    return (
-        f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"
-        f" and {100 + percent} * (1 + least(a.n - a.place, b.n - b.place) - 1 + least(a.place, b.place)) >= {need}"
-        f" and {100 + percent} * (a.n + b.n - bit_count(a.low ^ b.low) - bit_count(a.high ^ b.high)) >= 2 * {need}"
-    )
-
-
 def _verified(docs: DataFrame, ranks: Column, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The sets ``a`` of pairs that are similar indeed; their words are read again."""
+    """The sets ``a`` of pairs that are similar indeed; only their lines are read again."""
     pairs = stored(pairs.distinct(), "line-pairs")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     places = stored(sets.join(wanted, "id", "left_semi").select("row", "line", "id"), "line-places")
     rows = stored(places.select("row").distinct(), "line-rows")
     words = stored(
-        _word_sets(docs.join(sized(rows, 16), "row", "left_semi"), ranks)
-        .join(places, ["row", "line"]).select("id", "words").dropDuplicates(["id"]),
+        _lines(docs.join(sized(rows, 16), "row", "left_semi")).join(sized(places, 32), ["row", "line"])
+        .dropDuplicates(["id"]).select("id", _word_set("text", ranks).alias("words")),
         "line-words",
     )
     common = F.size(F.array_intersect("one", "other"))
@@ -99,28 +100,31 @@ def repeated_lines(docs: DataFrame, percent: int = 85) -> DataFrame:
     ``docs``: ``doc_id, row, text``, where ``row`` identifies a document.  A line repeats another if
     ``100 * common words >= percent * words of either``; lines are in the order of ``doc_id`` and place.
     """
-    ranks = _ranks(docs)
+    ranks = _ranks(_lines(docs))
     lines = stored(
-        _word_sets(docs, ranks).select(
+        _lines(docs).select("doc_id", "row", "line", _word_set("text", ranks).alias("words")).select(
             "doc_id", "row", "line", F.xxhash64("words").alias("set_id"), F.size("words").alias("n"),
             F.expr(f"slice(words, 1, size(words) - cast(ceil({percent} * size(words) / 100) as int) + 1)").alias("rare"),
-            _map(0).alias("low"), _map(1).alias("high"),
+            _map().alias("map"),
         ),
         "lines",
     )
     # sorted by place, so that an id tells which of two sets comes first
     sets = stored(
-        lines.groupBy("set_id", "n", "low", "high", "rare").agg(F.min(F.struct("doc_id", "row", "line")).alias("at"))
+        lines.groupBy("set_id", "n", "map").agg(F.min(F.struct("doc_id", "row", "line", "rare")).alias("at"))
         .repartitionByRange("at").sortWithinPartitions("at")
-        .select(F.monotonically_increasing_id().alias("id"), "n", "low", "high", "rare", "at.row", "at.line"),
+        .select(F.monotonically_increasing_id().alias("id"), "n", "map", "at.rare", "at.row", "at.line"),
         "line-sets",
     )
-    rare = sets.select("id", "n", "low", "high", F.posexplode("rare").alias("place", "word"))
-    first = F.first(F.struct("id", "n", "low", "high", "place")).over(Window.partitionBy("word").orderBy("id"))
-    near_first = (
-        rare.withColumn("b", first).filter("id <> b.id").withColumn("a", F.struct("n", "low", "high", "place")).filter(_possible(percent))
-        .select(F.col("id").alias("a"), F.col("b.id").alias("b"))
+    rare = sets.select("id", "n", "map", F.posexplode("rare").alias("place", "word"))
+    shared = stored(
+        rare.groupBy("word").agg(
+            F.count("*").alias("sets"), F.min("id").alias("id"), *(F.min_by(c, "id").alias(c) for c in ("n", "map", "place"))
+        ).filter("sets > 1").drop("sets"),
+        "shared-words",
     )
+    rare = stored(rare.join(sized(shared.select("word"), 16), "word", "left_semi"), "rare-words")
+    near_first = _candidates(rare, sized(shared, 40), percent)
     gone = stored(_verified(docs, ranks, sets, near_first, percent), "lines-near-first")
     left = rare.join(sized(gone, 16), "id", "left_anti")
     more = _verified(docs, ranks, sets, _candidates(left, rare, percent), percent)
@@ -136,9 +140,10 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     removed = stored(repeated_lines(rows.select("doc_id", "row", "text"), percent), "removed-lines")
-    parts = F.split("text", "\n")
-    staying = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "removed")
-    shorter = F.array_join(F.transform(staying, lambda i: F.get(parts, i)), "\n")
+    # the array of one struct has the text split once, not once for each line
+    parts = F.array(F.struct(F.split("text", "\n").alias("lines"), F.col("removed")))
+    staying = F.transform(parts, lambda p: F.transform(F.array_except(F.sequence(F.lit(0), F.size(p["lines"]) - 1), p["removed"]), lambda i: F.get(p["lines"], i)))
+    shorter = F.array_join(F.get(staying, F.lit(0)), "\n")
     return rows.join(sized(removed, 200), "row", "left").select(
         F.col("doc").withField("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(shorter)).alias("doc"), "removed"
     )

@@ -39,17 +39,13 @@ def vertices_from_rows(rows: DataFrame, edges: DataFrame, fields: str = "fields"
 
 def degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, out_degree, in_degree, dangling)`` over distinct edges."""
-    out_deg = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out_degree"))
-    in_deg = edges.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("in_degree"))
-    return (
-        vertices.join(out_deg, "node", "left").join(in_deg, "node", "left")
-        .select(
-            "node",
-            F.coalesce("out_degree", F.lit(0)).cast("long").alias("out_degree"),
-            F.coalesce("in_degree", F.lit(0)).cast("long").alias("in_degree"),
-        )
-        .withColumn("dangling", F.col("out_degree") == 0)
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    ends = (
+        vertices.select("node", none.alias("out"), none.alias("in"))
+        .unionByName(edges.select(F.col("src").alias("node"), one.alias("out"), none.alias("in")))
+        .unionByName(edges.select(F.col("dst").alias("node"), none.alias("out"), one.alias("in")))
     )
+    return ends.groupBy("node").agg(F.sum("out").alias("out_degree"), F.sum("in").alias("in_degree")).withColumn("dangling", F.col("out_degree") == 0)
 
 
 def _round_path(state: str, rnd: int) -> str:

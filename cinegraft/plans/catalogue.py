@@ -25,7 +25,7 @@ from cinegraft.functions.text import (
 from cinegraft.operators.joins import skew_safe_join
 from cinegraft.operators.ordering import keep_first, keep_last
 from cinegraft.plans.entities import ENTITY_COLUMNS, list_page_entities, row_count_flag
-from cinegraft.session import output_path
+from cinegraft.session import kept, output_path
 from cinegraft.sources.delimited import resolve_columns
 from cinegraft.sources.sinks import write_csv
 from cinegraft.sources.tables import read_table
@@ -305,12 +305,13 @@ def catalog_enrichment(spark: SparkSession, root: str) -> DataFrame:
     ).select(*ENTITY_COLUMNS)
 
 
-def write_enriched(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Write the enriched table B as a headed CSV (review order) and return its row-count report."""
-    b = enrich(read_table(spark, root, "reviews"), horror_catalogue_index(spark, root),
-               read_table(spark, root, "ratings")).persist()
+def write_enriched(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the enriched table B as a headed CSV in review order, with its row count beside it (``<path>-rows``), and return the table."""
+    path = path or output_path(spark, "enriched-films")
+    b = kept(enrich(read_table(spark, root, "reviews"), horror_catalogue_index(spark, root), read_table(spark, root, "ratings")), "enriched-films")
     write_csv(b.orderBy("_line_no").select(*ENTITY_COLUMNS), path)
-    return row_count_flag("catalog_enrichment", b)
+    write_csv(row_count_flag("catalog_enrichment", b), f"{path}-rows")
+    return b.select(*ENTITY_COLUMNS)
 
 
 def rating_coverage(spark: SparkSession, root: str) -> DataFrame:

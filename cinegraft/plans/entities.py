@@ -252,9 +252,10 @@ def row_count_flag(table_name: str, df: DataFrame, target: int = 1000) -> DataFr
     )
 
 
-def write_list_entities(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Write table B as a headed CSV in id order and return its row-count report."""
-    b = list_entities_with_order(read_table(spark, root, "list_pages")).persist()
+def write_list_entities(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write table B as a headed CSV in id order, with its row count beside it (``<path>-rows``), and return the table."""
+    path = path or output_path(spark, "table-b")
+    b = kept(list_entities_with_order(read_table(spark, root, "list_pages")), "table-b")
     write_csv(b.orderBy("_seq").select(*ENTITY_COLUMNS), path)
-    report = row_count_flag("list_page_entities", b)
-    return report
+    write_csv(row_count_flag("list_page_entities", b), f"{path}-rows")
+    return b.select(*ENTITY_COLUMNS)

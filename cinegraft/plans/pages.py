@@ -63,7 +63,7 @@ def with_reason(pages: DataFrame, source: str, needs_infobox: bool) -> DataFrame
 
 def validate_pages(detail: DataFrame, listing: DataFrame) -> DataFrame:
     """``(source, page_id, valid, reason)``: the first failed check per page."""
-    out = with_reason(detail, "detail", True).unionByName(with_reason(listing, "list", False))
+    out = with_reason(detail, "detail", True).unionByName(with_reason(listing, "list", False), allowMissingColumns=True)
     return out.select("source", "page_id", F.col("reason").isNull().alias("valid"), "reason")
 
 
@@ -72,14 +72,15 @@ def page_validation(spark: SparkSession, root: str) -> DataFrame:
     return validate_pages(read_table(spark, root, "detail_pages"), read_table(spark, root, "list_pages"))
 
 
-def write_validated_pages(spark: SparkSession, root: str, clean_path: str, quarantine_path: str) -> None:
-    """Write valid pages to a clean table and failed ones, with their reason, to a quarantine table.
+def write_validated_pages(spark: SparkSession, root: str, clean_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
+    """Write valid pages to a clean table and failed ones, with their reason, to a quarantine table; return every page's verdict.
 
     The reason is computed on the page rows themselves, so no page body is shuffled."""
     pages = with_reason(read_table(spark, root, "detail_pages"), "detail", True).unionByName(
         with_reason(read_table(spark, root, "list_pages"), "list", False), allowMissingColumns=True)
-    pages.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    pages.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    pages.where(F.col("reason").isNull()).drop("reason").write.parquet(clean_path or output_path(spark, "clean-pages"))
+    pages.where(F.col("reason").isNotNull()).write.parquet(quarantine_path or output_path(spark, "quarantined-pages"))
+    return page_validation(spark, root)
 
 
 def page_name_fields(spark: SparkSession, root: str) -> DataFrame:

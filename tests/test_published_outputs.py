@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinegraft.operators.histogram import histogram
 from cinegraft.operators.html import parse_document, page_links
-from cinegraft.plans import catalogue, clusters, entities, pages, profiles
+from cinegraft.plans import catalogue, clusters, entities, matching, pages, profiles
 from cinegraft.sources.tables import read_table
 from cinegraft.streaming import jobs
 
@@ -82,3 +82,29 @@ def test_member_lists_are_numbered_without_gaps(spark, root):
     got = clusters.cluster_member_lists(spark, root)
     spans = got.groupBy("cluster").agg(F.count("*").alias("n"), F.max("position").alias("last"), F.min("position").alias("first")).collect()
     assert spans and all((r.first, r.last) == (1, r.n) for r in spans)
+
+
+def test_match_tables_are_written_with_their_reports(spark, root, scratch):
+    c = matching.write_match_table(spark, root, f"{scratch}/c")
+    assert rows(c) == rows(matching.entity_matching(spark, root))
+    assert spark.read.csv(f"{scratch}/c", header=True).count() == c.count() > 0
+    assert spark.read.csv(f"{scratch}/c-report", header=True, inferSchema=True).first().matches == c.count()
+    chain = matching.write_page_match_tables(spark, root, f"{scratch}/chain")
+    assert rows(chain) == rows(matching.page_entity_matching(spark, root))
+    sizes = spark.read.csv(f"{scratch}/chain/report", header=True, inferSchema=True).first()
+    assert (sizes.matches, sizes.left_rows) == (chain.count(), entities.detail_page_entities(spark, root).count())
+
+
+@pytest.mark.parametrize("write, read", [(entities.write_list_entities, entities.list_page_entities), (catalogue.write_enriched, catalogue.catalog_enrichment)])
+def test_table_b_is_written_with_its_row_count(spark, root, scratch, write, read):
+    b = write(spark, root, f"{scratch}/b")
+    assert rows(b) == rows(read(spark, root))
+    count = spark.read.csv(f"{scratch}/b-rows", header=True, inferSchema=True).first()
+    assert count.rows == b.count() == spark.read.csv(f"{scratch}/b", header=True, multiLine=True, escape='"').count()
+    assert count.below_target == (count.rows < 1000)
+
+
+def test_rejected_feature_rows_are_counted(spark, root, scratch):
+    used = clusters.write_rejected_count(spark, root, f"{scratch}/rejected").count()
+    rejected = spark.read.csv(f"{scratch}/rejected", header=True, inferSchema=True).first().rejected_rows
+    assert used + rejected == read_table(spark, root, "feature_rows").count()

@@ -83,7 +83,8 @@ def perplexities(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """``docs`` with ``perplexity`` per byte in place of ``text``; null for a null or empty text."""
     prepare_python(docs.sparkSession)
     known = counts.toPandas()  # at most 2**24 rows
-    model = docs.sparkSession.sparkContext.broadcast(log_probabilities(known["gram"].to_numpy(), known["n"].to_numpy()))
+    table = log_probabilities(known["gram"].to_numpy(), known["n"].to_numpy())
+    model = docs.sparkSession.sparkContext.broadcast(table.astype(np.float16))  # 32 MB in each worker; sums are taken in double
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -4,17 +4,19 @@ An exact set-similarity join over the lines' sets of words, in DataFrame functio
 
 * Words become numbers that sort by rarity.  Counts are kept for ``BUCKETS`` groups of words, by
   hash, so that the table of ranks has a fixed size; any common order gives right results.
-* Lines with equal sets are one; the first stands for all.
+* Lines with equal texts are one; the first stands for all.
 * Two sets that are similar enough have one of their rarest words in common (prefix filter).
   Lengths, the common word's positions and a 64-bit map of each set rule out most pairs.
 * First every line is held against the earliest one with the same rare word.  Lines that this
   doesn't remove are held against all earlier ones.  So many variants of a line don't give all pairs.
-* What is left is verified on the full sets.
+* What is left is verified on the full sets.  Words are 32-bit hashes until then, and 64-bit hashes there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinegraft.llm.tables import sized, stored
@@ -34,28 +36,28 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line", "text")).filter(r"text rlike '[^\\x20\\x09-\\x0D]'")
 
 
-def _ranks(lines: DataFrame) -> Column:
+def _ranks(words: DataFrame) -> Column:
     """A constant array: for each bucket of words, the logarithm of its count in half steps."""
-    words = lines.select(F.explode(_words("text")).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(BUCKETS - 1).alias("bucket")).count()
+    counts = words.select(F.explode("words").alias("word")).groupBy(F.col("word").bitwiseAND(BUCKETS - 1).alias("bucket")).count()
     steps = dict(counts.select("bucket", F.floor(F.log2("count") * 2).cast("int")).collect())  # at most BUCKETS rows
     return F.split(F.lit(",".join(str(steps.get(b, 0)) for b in range(BUCKETS))), ",").cast("array<bigint>")
 
 
-def _word_set(line: str, ranks: Column) -> Column:
-    """The distinct words of a line as positive numbers, from the rarest to the most frequent."""
+def _distinct_words(line: str, number: Callable[[Column | str], Column]) -> Column:
+    """The distinct words of a line, as numbers."""
+    return F.array_remove(F.array_distinct(F.transform(_words(line), lambda word: number(word))), number(F.lit("")))
 
-    def number(word: Column) -> Column:
-        rank = F.coalesce(F.get(ranks, word.bitwiseAND(BUCKETS - 1).cast("int")), F.lit(0))
-        return F.shiftleft(rank, 56).bitwiseOR(F.shiftrightunsigned(word, 8))
 
-    hashes = F.array_distinct(F.transform(_words(line), lambda word: F.xxhash64(word)))
-    return F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), number))
+def _rarest(ranks: Column, percent: int) -> Column:
+    """So many of a line's rarest words that a similar line has one of them among its own, from the rarest on."""
+    ranked = F.transform("words", lambda word: F.shiftleft(F.get(ranks, word.bitwiseAND(BUCKETS - 1)), 32) + word)
+    size = F.size("words")
+    return F.slice(F.sort_array(ranked), F.lit(1), size - F.ceil(percent * size / 100).cast("int") + 1)
 
 
 def _map() -> Column:
-    """64 bits, of which each word sets one."""
-    return F.expr("aggregate(words, 0L, (bits, w) -> bits | shiftleft(1L, cast(w & 63 as int)))")
+    """64 bits, of which each word turns one: words that two sets share leave no difference between their maps."""
+    return F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w))")
 
 
 def _possible(percent: int) -> str:
@@ -74,7 +76,7 @@ def _candidates(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame
     return a.join(b, F.expr(f"a.word = b.word and b.id < a.id and {_possible(percent)}")).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
-def _verified(docs: DataFrame, ranks: Column, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The sets ``a`` of pairs that are similar indeed; only their lines are read again."""
     pairs = stored(pairs.distinct(), "line-pairs")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
@@ -82,7 +84,7 @@ def _verified(docs: DataFrame, ranks: Column, sets: DataFrame, pairs: DataFrame,
     rows = stored(places.select("row").distinct(), "line-rows")
     words = stored(
         _lines(docs.join(sized(rows, 16), "row", "left_semi")).join(sized(places, 32), ["row", "line"])
-        .dropDuplicates(["id"]).select("id", _word_set("text", ranks).alias("words")),
+        .dropDuplicates(["id"]).select("id", _distinct_words("text", F.xxhash64).alias("words")),
         "line-words",
     )
     common = F.size(F.array_intersect("one", "other"))
@@ -100,18 +102,14 @@ def repeated_lines(docs: DataFrame, percent: int = 85) -> DataFrame:
     ``docs``: ``doc_id, row, text``, where ``row`` identifies a document.  A line repeats another if
     ``100 * common words >= percent * words of either``; lines are in the order of ``doc_id`` and place.
     """
-    ranks = _ranks(_lines(docs))
     lines = stored(
-        _lines(docs).select("doc_id", "row", "line", _word_set("text", ranks).alias("words")).select(
-            "doc_id", "row", "line", F.xxhash64("words").alias("set_id"), F.size("words").alias("n"),
-            F.expr(f"slice(words, 1, size(words) - cast(ceil({percent} * size(words) / 100) as int) + 1)").alias("rare"),
-            _map().alias("map"),
-        ),
-        "lines",
+        _lines(docs).select("doc_id", "row", "line", F.xxhash64("text").alias("text_id"), _distinct_words("text", F.hash).alias("words")), "lines"
     )
+    rare = _rarest(_ranks(lines.select("words")), percent)
     # sorted by place, so that an id tells which of two sets comes first
     sets = stored(
-        lines.groupBy("set_id", "n", "map").agg(F.min(F.struct("doc_id", "row", "line", "rare")).alias("at"))
+        lines.select("text_id", F.size("words").alias("n"), _map().alias("map"), F.struct("doc_id", "row", "line", rare.alias("rare")).alias("at"))
+        .groupBy("text_id", "n", "map").agg(F.min("at").alias("at"))
         .repartitionByRange("at").sortWithinPartitions("at")
         .select(F.monotonically_increasing_id().alias("id"), "n", "map", "at.rare", "at.row", "at.line"),
         "line-sets",
@@ -125,9 +123,9 @@ def repeated_lines(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
     rare = stored(rare.join(sized(shared.select("word"), 16), "word", "left_semi"), "rare-words")
     near_first = _candidates(rare, sized(shared, 40), percent)
-    gone = stored(_verified(docs, ranks, sets, near_first, percent), "lines-near-first")
+    gone = stored(_verified(docs, sets, near_first, percent), "lines-near-first")
     left = rare.join(sized(gone, 16), "id", "left_anti")
-    more = _verified(docs, ranks, sets, _candidates(left, rare, percent), percent)
+    more = _verified(docs, sets, _candidates(left, rare, percent), percent)
     kept = sets.join(gone.union(more), "id", "left_anti").select("row", "line")
     return lines.select("row", "line").distinct().join(kept, ["row", "line"], "left_anti").groupBy("row").agg(F.collect_list("line").alias("removed"))
 

@@ -60,6 +60,12 @@ def _map() -> Column:
     return F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w))")
 
 
+def _wide_map() -> Column:
+    """The same in 256 bits for lines of over 100 words, whose differences fill 64 bits; null for others."""
+    part = "aggregate(words, 0L, (bits, w) -> bits ^ if((w & 192) = {}, shiftleft(1L, w), 0L))"
+    return F.when(F.size("words") > 100, F.array(*(F.expr(part.format(64 * k)) for k in range(4))))
+
+
 def _possible(percent: int) -> str:
     """Whether sizes, the places of the common word and the maps of ``a`` and ``b`` allow the overlap that is needed."""
     need = f"{percent} * (a.n + b.n)"
@@ -76,9 +82,18 @@ def _candidates(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame
     return a.join(b, F.expr(f"a.word = b.word and b.id < a.id and {_possible(percent)}")).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
+def _still_possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose wide maps, if both sets have one, allow the overlap that is needed."""
+    long = sized(sets.filter("wide is not null").select("id", "n", "wide"), 64)
+    differ = " + ".join(f"bit_count(x.wide[{k}] ^ y.wide[{k}])" for k in range(4))
+    enough = F.expr(f"{100 + percent} * (x.n + y.n - ({differ})) >= {2 * percent} * (x.n + y.n)")
+    joined = pairs.join(long.alias("x"), F.col("a") == F.col("x.id"), "left").join(long.alias("y"), F.col("b") == F.col("y.id"), "left")
+    return joined.filter(F.coalesce(enough, F.lit(True))).select("a", "b")
+
+
 def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The sets ``a`` of pairs that are similar indeed; only their lines are read again."""
-    pairs = stored(pairs.distinct(), "line-pairs")
+    pairs = stored(_still_possible(pairs.distinct(), sets, percent), "line-pairs")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     places = stored(sets.join(wanted, "id", "left_semi").select("row", "line", "id"), "line-places")
     rows = stored(places.select("row").distinct(), "line-rows")
@@ -108,10 +123,10 @@ def repeated_lines(docs: DataFrame, percent: int = 85) -> DataFrame:
     rare = _rarest(_ranks(lines.select("words")), percent)
     # sorted by place, so that an id tells which of two sets comes first
     sets = stored(
-        lines.select("text_id", F.size("words").alias("n"), _map().alias("map"), F.struct("doc_id", "row", "line", rare.alias("rare")).alias("at"))
+        lines.select("text_id", F.size("words").alias("n"), _map().alias("map"), F.struct("doc_id", "row", "line", rare.alias("rare"), _wide_map().alias("wide")).alias("at"))
         .groupBy("text_id", "n", "map").agg(F.min("at").alias("at"))
         .repartitionByRange("at").sortWithinPartitions("at")
-        .select(F.monotonically_increasing_id().alias("id"), "n", "map", "at.rare", "at.row", "at.line"),
+        .select(F.monotonically_increasing_id().alias("id"), "n", "map", "at.rare", "at.wide", "at.row", "at.line"),
         "line-sets",
     )
     rare = sets.select("id", "n", "map", F.posexplode("rare").alias("place", "word"))

@@ -1,9 +1,9 @@
 """Recognising licences by their sentences.
 
-Texts are cut into sentences, and those that speak of licensing are normalised and looked up among known licence
-sentences.  The identifiers found in a text, in their order, are matched against ordered rules: each rule
+Texts are cut into sentences, and each is normalised and looked up among known licence sentences.  The identifiers found in a text, in their order, are matched against ordered rules: each rule
 names a licence and the identifiers that it needs in sequence.  A rule uses up its identifiers, so that a text
 under several licences gets all of them, and a longer licence isn't taken for a shorter one that is part of it.
+Headers of open licences reserve all rights too, so that this alone makes a text proprietary only if no licence is found.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cinegraft.llm.tables import stored
 
-#: words of which every licence sentence has one
+#: words by which a sentence speaks of licensing, known or not
 HINT = r"(?i)licen[cs]e|copyright|permission|redistribut|warrant|as is|public domain|conditions|endorse|liable"
 
 #: identifier and pattern of known sentences, normalised: lower case, single spaces, no other marks than dots within numbers
@@ -61,9 +61,11 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("CC-BY-SA", ("cc_by_sa",)),
     ("CC-BY", ("cc_by",)),
     ("MPL-2.0", ("mpl2",)),
-    ("proprietary", ("reserved",)),
 )
 
+#: rules for texts that no other rule matches; their identifiers don't interrupt the sequences of others
+LAST_RULES: tuple[tuple[str, tuple[str, ...]], ...] = (("proprietary", ("reserved",)),)
+
 
 def normalised(sentence: Column) -> Column:
     """Lower case; marks become spaces, but for dots in numbers; single spaces."""
@@ -72,8 +74,9 @@ def normalised(sentence: Column) -> Column:
 
 
 def _matched(ids: Column, rules: Sequence[tuple[str, tuple[str, ...]]]) -> Column:
-    """The licences of a text's identifiers.  ``ids`` has each between two spaces of its own."""
-    state = F.struct(ids.alias("left"), F.array().cast("array<string>").alias("licenses"))
+    """The licences of a text's identifiers."""
+    spaced = F.concat(F.lit(" "), F.array_join(ids, "  "), F.lit(" "))  # each between two spaces of its own
+    state = F.struct(spaced.alias("left"), F.array().cast("array<string>").alias("licenses"))
     needed = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(" " + "  ".join(seq) + " ").alias("seq")) for name, seq in rules])
     return F.aggregate(
         needed, state,
@@ -85,15 +88,21 @@ def _matched(ids: Column, rules: Sequence[tuple[str, tuple[str, ...]]]) -> Colum
     )
 
 
-def scan_licenses(docs: DataFrame, sentences: Sequence[tuple[str, str]] = SENTENCES, rules: Sequence[tuple[str, tuple[str, ...]]] = RULES) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame,
+    sentences: Sequence[tuple[str, str]] = SENTENCES,
+    rules: Sequence[tuple[str, tuple[str, ...]]] = RULES,
+    last_rules: Sequence[tuple[str, tuple[str, ...]]] = LAST_RULES,
+) -> DataFrame:
     """``doc_id, n_sentences, sentence_ids, licenses`` of each row of ``docs`` (``doc_id, text``).
 
-    ``n_sentences`` counts those that speak of licensing; ``sentence_ids`` has the known ones in order, and ``licenses``
+    ``n_sentences`` counts those that speak of licensing or are known; ``sentence_ids`` has the known ones in order, and ``licenses``
     the rules' names.  A text without any, or a null one, gets 0 and empty lists.
     """
     parts = F.split("text", r"\n\s*\n|(?<=[.!?;:])\s+(?=\p{Lu})|(?<=[.;])\n")
-    hinted = F.filter(parts, lambda s: F.rlike(s, F.lit(HINT)))
-    cut = stored(docs.select("doc_id", F.when(F.rlike("text", F.lit(HINT)), hinted).alias("parts")), "license-sentences")
+    any_known = "|".join(f"(?:{pattern})" for _, pattern in sentences)
+    telling = F.filter(parts, lambda s: F.rlike(s, F.lit(HINT)) | F.rlike(normalised(s), F.lit(any_known)))
+    cut = stored(docs.select("doc_id", telling.alias("parts")), "license-sentences")
     first = F.coalesce(*[F.when(F.col("s").rlike(pattern), F.lit(name)) for name, pattern in sentences])
     known = F.transform(F.coalesce("parts", F.array().cast("array<string>")), normalised)
     rows = cut.select("doc_id", known.alias("known")).withColumn("row", F.monotonically_increasing_id())
@@ -103,7 +112,9 @@ def scan_licenses(docs: DataFrame, sentences: Sequence[tuple[str, str]] = SENTEN
         .groupBy("row").agg(F.transform(F.sort_array(F.collect_list(F.struct("place", "name"))), lambda x: x["name"]).alias("ids"))
     )
     ids = F.coalesce("ids", F.array().cast("array<string>"))
+    last_ids = [name for _, needed in last_rules for name in needed]
+    licenses = _matched(F.filter(ids, lambda x: ~x.isin(last_ids)), rules)
     return rows.join(named, "row", "left").select(
         "doc_id", F.size("known").cast("long").alias("n_sentences"), ids.alias("sentence_ids"),
-        _matched(F.concat(F.lit(" "), F.array_join(ids, "  "), F.lit(" ")), rules).alias("licenses"),
+        F.when(F.size(licenses) > 0, licenses).otherwise(_matched(ids, last_rules)).alias("licenses"),
     )

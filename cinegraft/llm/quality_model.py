@@ -1,13 +1,15 @@
-"""A quality classifier: perplexity under an n-gram model of trusted text.
+"""A quality classifier: perplexity under a word n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over the bytes of a text, of order 3.  Spark counts the trigrams of all trusted
-texts; there are at most 2**24 of them, whatever the corpus, so that the finished table of probabilities has a fixed size and
-goes to every task.  Documents whose perplexity is above a high quantile of the trusted ones in their language are rejected.
+The model is an interpolated word bigram model with absolute discounting.  Spark counts the bigrams of all trusted texts, and the
+counts stay a distributed table.  A text's log-probability is a sum of one value for each of its words and bigrams, where a bigram
+that was never seen adds nothing.  So each text's n-grams are counted, joined to the values and added up, and no task needs the whole model.
+Documents are rejected if their perplexity is above that of nearly all trusted ones in their language.  A known word that is repeated over
+and over isn't surprising, so the share of bigrams that repeat an earlier one in the text has a limit too, found in the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -15,110 +17,131 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinegraft.llm.tables import prepare_python, sized, stored
-from cinegraft.llm.word_arrays import in_chunks
+from cinegraft.llm.word_arrays import in_chunks, windows, words_of
 
+_EDGE = "\0"  # a word that stands before and after each text
 
-def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram that ends at each byte, and where each text's begin; two line feeds stand before a text."""
-    encoded = [b"" if t is None else t.encode("utf-8", "surrogatepass") for t in texts]
-    data = np.frombuffer(b"\n\n" + b"\n\n".join([*encoded, b""]), dtype=np.uint8).astype(np.int32)
-    codes = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
-    lengths = np.array([len(e) for e in encoded], dtype=np.int64)
-    inside = np.repeat(2 * np.arange(len(lengths)), lengths)  # two line feeds more before each text
-    return codes[inside + np.arange(len(inside))], np.cumsum(np.concatenate([[0], lengths]))
 
+def _bigrams(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, hash, first and last word of each bigram, edges included; a text without words has none.
 
-def trigram_counts(docs: DataFrame) -> DataFrame:
-    """``gram, n`` over all texts of ``docs``; every task adds up its own first."""
+    Each word of a text, and one edge, is the first of one bigram and the last of one.
+    """
+    words = words_of([f"{_EDGE}\n{t or ''}\n{_EDGE}" for t in texts])
+    grams, at = windows(words, 2)
+    text = words.text[at]
+    full = words.counts[text] > 2
+    text, grams, at = text[full], grams[full], at[full]
+    return text, grams.view(np.int64), words.hash[at].view(np.int64), words.hash[at + 1].view(np.int64)
+
+
+def _counted(text: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of each text, and how often it has them."""
+    order = np.lexsort((grams, text))
+    text, grams = text[order], grams[order]
+    new = np.ones(len(grams), dtype=bool)
+    new[1:] = (text[1:] != text[:-1]) | (grams[1:] != grams[:-1])
+    at = np.flatnonzero(new)
+    return text[at], grams[at], np.diff(np.append(at, len(grams)))
+
+
+def bigram_counts(docs: DataFrame) -> DataFrame:
+    """``gram, first, last, n`` over all texts of ``docs``; every task adds up parts of its own first."""
     prepare_python(docs.sparkSession)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
             for part in in_chunks(texts):
-                grams, n = np.unique(_trigrams(texts[part])[0], return_counts=True)
-                yield pd.DataFrame({"gram": grams, "n": n})
+                _, grams, first, last = _bigrams(texts[part])
+                grams, at, n = np.unique(grams, return_index=True, return_counts=True)
+                yield pd.DataFrame({"gram": grams, "first": first[at], "last": last[at], "n": n})
 
-    return docs.select("text").mapInPandas(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    rows = docs.select("text").mapInPandas(count, "gram long, first long, last long, n long")
+    return rows.groupBy("gram", "first", "last").agg(F.sum("n").alias("n"))
 
 
-def _how_many(counts: np.ndarray) -> list[int]:
-    """How many counts are 1, 2, 3 and 4; at least one each, so that small corpora have discounts."""
-    return [max(1, int((counts == k).sum())) for k in (1, 2, 3, 4)]
+def _discount(counts: DataFrame) -> float:
+    """What each count gives to n-grams that were never seen."""
+    once, twice = counts.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    return min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
 
 
-def _interpolated(counts: np.ndarray, lower: np.ndarray, how_many: list[int]) -> np.ndarray:
-    """Probabilities of the last byte after each context: discounted counts, and ``lower`` for the rest.
+def gram_weights(pairs: DataFrame) -> tuple[DataFrame, float, float, float]:
+    """``gram, n, weight`` of each known word and bigram; the discounts of words and bigrams; and the log-probability of an unknown word.
 
-    Counts of 1, 2 and more have discounts of their own.  A context that was never seen has the lower order's probabilities.
+    A word's weight is the logarithm of the share that it leaves to unseen successors.  A bigram's is what each
+    count adds to its probability, as a multiple of what it would have unseen.
     """
-    n1, n2, n3, n4 = how_many
-    y = n1 / (n1 + 2 * n2)
-    cuts = [0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
-    cut = np.clip(cuts, [0, 0.05, 0.05, 0.05], [0, 0.95, 1.95, 2.95]).astype(np.float32)[np.minimum(counts, 3).astype(np.int8)]
-    total = counts.sum(axis=-1, keepdims=True)
-    rest = np.where(total > 0, cut.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1)
-    return ((counts - cut) / np.maximum(total, 1) + rest * lower).astype(np.float32)
+    words = stored(pairs.groupBy("first").agg(F.sum("n").alias("n"), F.count("*").alias("successors")), "word-counts")
+    of_words, of_pairs = _discount(words), _discount(pairs)
+    total = words.agg(F.sum("n")).first()[0] or 1
+    words = words.select(
+        F.col("first").alias("word"), F.col("n").alias("times"), ((F.col("n") - of_words) / total).alias("alone"),
+        (of_pairs * F.col("successors") / F.col("n")).alias("left"),
+    )
+    few = sized(words, 40)
+    seen = (
+        pairs.join(few.alias("a"), F.col("first") == F.col("a.word")).join(few.alias("b"), F.col("last") == F.col("b.word"))
+        .select("gram", "n", (1 / (F.col("a.times") * F.col("a.left") * F.col("b.alone"))).alias("weight"))
+    )
+    alone = words.select(F.col("word").alias("gram"), F.col("times").alias("n"), F.log("left").alias("weight"))
+    return stored(alone.union(seen), "gram-weights"), of_words, of_pairs, float(np.log(of_words / total))
 
 
-def log_probabilities(grams: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """The natural logarithm of each trigram's probability, indexed by trigram.
+def perplexities(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``text_id, perplexity, repeated`` of each text with a word: perplexity per word, and the share of bigrams that it had before.  ``docs``: ``text_id, text, trusted``.
 
-    Lower orders count in how many contexts a byte or pair was seen, not how often.
+    A trusted text's own n-grams are taken off the counts, so that it is judged as if it were new.
     """
-    counts = np.zeros(1 << 24, dtype=np.float64)
-    counts[grams] = n
-    how_many, counts = _how_many(n), counts.reshape(256, 256, 256)
-    pairs = (counts > 0).sum(axis=0)
-    single = (pairs > 0).sum(axis=0)
-    one = _interpolated(single, np.full(256, 1 / 256), _how_many(single))
-    two = _interpolated(pairs, one, _how_many(pairs))
-    out = np.empty((256, 256, 256), dtype=np.float32)
-    for first in range(256):  # one slice after another, so that temporary arrays stay small
-        out[first] = np.log(_interpolated(counts[first], two, how_many))
-    return out.reshape(-1)
-
-
-def perplexities(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """``docs`` with ``perplexity`` per byte in place of ``text``; null for a null or empty text."""
     prepare_python(docs.sparkSession)
-    known = counts.toPandas()  # at most 2**24 rows
-    table = log_probabilities(known["gram"].to_numpy(), known["n"].to_numpy())
-    model = docs.sparkSession.sparkContext.broadcast(table.astype(np.float16))  # 32 MB in each worker; sums are taken in double
+    weights, of_words, of_pairs, unknown = gram_weights(pairs)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
             for part in in_chunks(texts):
-                grams, begin = _trigrams(texts[part])
-                total = np.diff(np.concatenate([[0.0], np.cumsum(model.value[grams], dtype=np.float64)])[begin])
-                size = np.diff(begin)
-                mean = np.where(size > 0, total / np.maximum(size, 1), np.nan)
-                yield batch.iloc[part].drop(columns="text").assign(perplexity=np.exp(-mean))
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    return docs.mapInPandas(score, schema + ", perplexity double").withColumn("perplexity", F.nanvl("perplexity", F.lit(None)))
+                text, grams, first, _ = _bigrams(texts[part])
+                ids, trusted = batch["text_id"].to_numpy()[part], batch["trusted"].to_numpy()[part]
+                for kind, found in ((1, first), (0, grams)):
+                    at, gram, n = _counted(text, found)
+                    yield pd.DataFrame({"text_id": ids[at], "trusted": trusted[at], "gram": gram, "times": n, "words": n * kind})
+
+    grams = docs.select("text_id", "text", "trusted").mapInPandas(count, "text_id long, trusted boolean, gram long, times int, words int")
+    others = F.col("n") - F.when(F.col("trusted"), F.col("times")).otherwise(0)
+    known = F.when(F.col("words") > 0, F.log((others - of_words) / of_words) + F.col("weight")).otherwise(F.log1p((others - of_pairs) * F.col("weight")))
+    value = F.when(others > 0, known * F.col("times")).otherwise(0.0)
+    return grams.join(weights, "gram", "left").groupBy("text_id").agg(
+        F.exp(-(F.sum(value) / F.sum("words") + unknown)).alias("perplexity"),
+        (1 - F.sum(F.when(F.col("words") == 0, 1).otherwise(0)) / F.sum("words")).alias("repeated"),  # as many bigrams as words
+    )
 
 
 def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.998) -> DataFrame:
     """``doc_id, lang, perplexity, threshold, kept`` of each row of ``docs`` (``doc_id, lang, text``).
 
     ``trusted`` has the ``doc_id`` of trusted documents, on which the model is trained.  Each language's threshold is the given quantile of its
-    trusted documents' perplexities; a language without any, null included, takes the highest threshold of all.  Texts without
-    a byte are rejected.  If nothing is trusted, there is no threshold, and all other texts are kept.
+    trusted documents' perplexities, and so is its limit for repeated bigrams; a language without any, null included, takes the
+    highest of all.  Texts without a word are rejected.  If nothing is trusted, there is no threshold, and all other texts are kept.
     """
     ids = stored(trusted.select("doc_id").filter("doc_id is not null").distinct(), "trusted")
-    counts = trigram_counts(docs.select("doc_id", "text").join(sized(ids, 16), "doc_id", "left_semi"))
-    scored = stored(perplexities(docs.select("doc_id", "lang", "text"), counts), "perplexities")
+    marked = docs.select("doc_id", "lang", "text", F.xxhash64("doc_id", "text").alias("text_id")).join(
+        sized(ids.withColumn("trusted", F.lit(True)), 16), "doc_id", "left"
+    ).withColumn("trusted", F.coalesce("trusted", F.lit(False)))
+    pairs = stored(bigram_counts(marked.filter("trusted")), "bigram-counts")
+    found = stored(perplexities(marked, pairs), "perplexities")
+    scored = stored(marked.select("doc_id", "lang", "trusted", "text_id").join(sized(found, 16), "text_id", "left").drop("text_id"), "scored")
     limits = stored(
-        scored.join(sized(ids, 16), "doc_id", "left_semi").filter("perplexity is not null")
-        .groupBy(F.col("lang").alias("of")).agg(F.percentile_approx("perplexity", quantile, 10_000).alias("own")),
+        scored.filter("trusted and perplexity is not null").groupBy(F.col("lang").alias("of")).agg(
+            F.percentile_approx("perplexity", quantile, 10_000).alias("own"), F.percentile_approx("repeated", quantile, 10_000).alias("own_repeated")
+        ),
         "thresholds",
     )
-    most = limits.agg(F.max("own").alias("most"))
+    most = limits.agg(F.max("own").alias("most"), F.max("own_repeated").alias("most_repeated"))
+    inside = (F.col("perplexity") <= F.col("threshold")) & (F.col("repeated") <= F.coalesce("own_repeated", "most_repeated"))
     return (
         scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").crossJoin(F.broadcast(most))  # one row
         .withColumn("threshold", F.coalesce("own", "most"))
-        .withColumn("kept", F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
+        .withColumn("kept", F.col("perplexity").isNotNull() & F.coalesce(inside, F.lit(True)))
         .select("doc_id", "lang", "perplexity", "threshold", "kept")
     )

@@ -15,16 +15,22 @@ from cinegraft.llm.tables import sized, stored
 from cinegraft.sources.tables import read_table
 
 
-def _only(docs: DataFrame, kept: DataFrame, name: str) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept``, with the columns of ``docs``."""
-    ids = stored(kept.select("doc_id").distinct(), name)
-    return docs.join(sized(ids, 16), "doc_id", "left_semi").select(*docs.columns)
+def _keyed(docs: DataFrame, name: str) -> DataFrame:
+    """``row, doc``: each row of ``docs`` under a number of its own, as ids can be null or repeat."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
+
+
+def _only(keyed: DataFrame, kept: DataFrame, name: str) -> DataFrame:
+    """The documents whose ``row`` is in ``kept``."""
+    return keyed.join(sized(stored(kept.select("row"), name), 16), "row", "left_semi").select("doc.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like trusted text."""
-    judged = quality_model.classify_quality(docs, trusted_documents(spark, sf_dir))
-    return _only(docs, judged.filter("kept"), "good-quality")
+    keyed = _keyed(docs, "quality-rows")
+    trusted = keyed.select("row", "doc.doc_id").join(trusted_documents(spark, sf_dir), "doc_id", "left_semi").select(F.col("row").alias("doc_id"))
+    judged = quality_model.classify_quality(keyed.select(F.col("row").alias("doc_id"), "doc.lang", "doc.text"), trusted)
+    return _only(keyed, judged.filter("kept").select(F.col("doc_id").alias("row")), "good-quality")
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +42,10 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the least id."""
-    return _only(docs, near_dedup.near_duplicates(docs.select("doc_id", "text")).filter("kept"), "distinct")
+    keyed = _keyed(docs, "group-rows")
+    groups = near_dedup.near_duplicates(keyed.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("least")
+    return _only(keyed, groups.join(keyed.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(least).select("least.row"), "distinct")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

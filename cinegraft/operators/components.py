@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinegraft.llm.tables import stored
+from cinegraft.session import kept
 
 
 def _towards_least(links: DataFrame, larger_only: bool) -> DataFrame:
@@ -25,16 +25,18 @@ def _towards_least(links: DataFrame, larger_only: bool) -> DataFrame:
     return out.filter("a <> b").distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``node, root`` of every node in ``links`` (``a, b``): ``root`` is the least node it can reach.
 
     Alternates two steps that link neighbours to the least one, until the links are stars and
-    stay as they are; the number of rounds grows with the logarithm of the graph's size.
+    stay as they are; the number of rounds grows with the logarithm of the graph's size.  Nodes
+    can be of any type that sorts.  Links with a null end and links of a node to itself are left
+    out, and so are nodes without other links.
     """
-    now = stored(links.filter("a <> b").select("a", "b").distinct(), "links")
+    now = kept(links.filter("a <> b").select("a", "b").distinct(), "links")
     state = None
     while True:
-        now = stored(_towards_least(_towards_least(now, larger_only=True), larger_only=False), "links")
+        now = kept(_towards_least(_towards_least(now, larger_only=True), larger_only=False), "links")
         # the sum of hashes stands for the set of links
         seen = now.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
         if seen == state:

@@ -24,9 +24,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinegraft.llm.components import components
 from cinegraft.llm.tables import prepare_python, sized, stored
 from cinegraft.llm.word_arrays import in_chunks, mix, shingle_sets, words_of
+from cinegraft.operators.components import connected_components
 
 TILE_SHINGLES = 1_000_000
 
@@ -172,7 +172,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, bands: in
         .agg(F.min(F.struct("doc_id", "n_shingles", "keys")).alias("one")).select("set_id", "one.*"),
         "classes",
     )
-    clusters = stored(components(candidate_links(classes, bands)), "clusters")
+    clusters = stored(connected_components(candidate_links(classes, bands)), "clusters")
     weights = clusters.join(classes, clusters["node"] == classes["set_id"]).groupBy("root").agg(
         F.ceil(F.sum("n_shingles") / F.lit(TILE_SHINGLES)).cast("int").alias("tiles")
     )
@@ -182,7 +182,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, bands: in
         ),
         "members",
     )
-    roots = components(confirmed_links(docs, members, size, percent))
+    roots = connected_components(confirmed_links(docs, members, size, percent))
     labelled = classes.select("set_id", "doc_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "doc_id", F.coalesce("root", "set_id").alias("root")
     )

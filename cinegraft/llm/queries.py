@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinegraft.llm import license_scan, line_dedup, mixing, near_dedup, outliers, packing, quality_model, secret_scan, top_scores, url_rules
+from cinegraft.llm import filter_audit, license_scan, line_dedup, mixing, near_dedup, outliers, packing, quality_model, secret_scan, simhash, top_scores, url_rules
 from cinegraft.llm.tables import stored
 from cinegraft.sources.tables import read_table
 
@@ -98,3 +98,15 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.token_pieces(read_table(spark, root, "documents").select("doc_id", "text"), tokenizer_file(), capacity=1024)
     sums = pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
     return packing.pack_pieces(sums, capacity=1024)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes in each language, for every order in which they can run."""
+    reviewed = read_table(spark, root, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    failures = filter_audit.text_failures(read_table(spark, root, "documents").select("doc_id", F.col("lang").alias("part"), "text"))
+    return filter_audit.audit_orders(failures.join(reviewed, "doc_id", "left"), names="ABCDE")
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the group of those with nearly the same one."""
+    return simhash.simhash_duplicates(read_table(spark, root, "documents").select("doc_id", "text"))

@@ -154,6 +154,11 @@ def slug_of_href(col) -> Column:
     return F.substring_index(after, "#", 1)
 
 
+def absolute_url(page_url, slug) -> Column:
+    """The address of an article, on the host of the page that links it."""
+    return F.concat(F.regexp_extract(_c(page_url), r"^[^:/?#]+://[^/?#]*", 0), F.lit("/wiki/"), _c(slug))
+
+
 def duration_minutes(col) -> Column:
     """Minutes in running-time text, on lower-cased ASCII digits.
 

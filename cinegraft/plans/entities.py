@@ -43,17 +43,12 @@ RAW_ENTITY_COLUMNS = [
 ]
 
 
-def conform(df: DataFrame, genre: str = "Horror", **values: Column) -> DataFrame:
-    """Project onto the entity schema: given columns, the constant genre, NULL elsewhere."""
+def conform(df: DataFrame, *keep: str, genre: str = "Horror") -> DataFrame:
+    """The entity schema from the columns that ``df`` has, with a constant genre and NULL for what is missing, and the columns ``keep``."""
+    given = {name: F.col(name) for name in df.columns}
+    given.setdefault("genre", F.lit(genre))
     types = dict(c.split(" ") for c in ENTITY_SCHEMA.split(", "))
-    cols = []
-    for name in ENTITY_COLUMNS:
-        if name == "genre" and name not in values:
-            c = F.lit(genre)
-        else:
-            c = values.get(name, F.lit(None))
-        cols.append(c.cast(types[name]).alias(name))
-    return df.select(*cols)
+    return df.select(*(given.get(name, F.lit(None)).cast(types[name]).alias(name) for name in ENTITY_COLUMNS), *keep)
 
 
 # ---------------------------------------------------------------- table A from its CSV
@@ -116,32 +111,24 @@ def export_entity_csv(spark: SparkSession, root: str, path: str | None = None) -
 # ---------------------------------------------------------------- table A from detail pages
 
 
-def detail_entities_with_order(detail_pages: DataFrame) -> DataFrame:
-    """Entity rows built from valid detail pages, one per ID, plus ``_name`` and
-    ``_page_id`` of the page each row came from (its first page by name)."""
-    pages = valid_pages(detail_pages).select("page_id", "name", "html")
-    parsed = H.extract_detail(pages, keep=("name",))
-    rows = parsed.select(
+def film_pages(pages: DataFrame) -> DataFrame:
+    """``page_id, name, ID, title, director, runtime_minutes`` of each page ``(page_id, name, html)`` with a title."""
+    parsed = H.extract_detail(pages.select("page_id", "name", "html"), keep=("name",))
+    return parsed.select(
         "page_id", "name",
         key_in_detail_name(F.col("name")).alias("ID"),
         F.nullif(squish(F.col("raw_heading")), F.lit("")).alias("title"),
-        year_in_detail_name(F.col("name")).alias("release_year"),
         F.nullif(squish(infobox_value(F.col("infobox"), "directed by")), F.lit("")).alias("director"),
         duration_minutes(squish(infobox_value(F.col("infobox"), "running time"))).alias("runtime_minutes"),
     ).where(F.col("title").isNotNull())
+
+
+def detail_entities_with_order(detail_pages: DataFrame) -> DataFrame:
+    """Entity rows built from valid detail pages, one per ID, plus ``_name`` and
+    ``_page_id`` of the page each row came from (its first page by name)."""
+    rows = film_pages(valid_pages(detail_pages)).withColumn("release_year", year_in_detail_name(F.col("name")))
     first = keep_first(rows, ["ID"], [F.col("name"), F.col("page_id")])
-    return first.select(
-        F.col("ID").cast("string").alias("ID"),
-        F.col("title").cast("string").alias("title"),
-        F.col("release_year").cast("int").alias("release_year"),
-        F.lit("Horror").alias("genre"),
-        F.col("director").cast("string").alias("director"),
-        F.col("runtime_minutes").cast("int").alias("runtime_minutes"),
-        F.lit(None).cast("double").alias("imdb_rating"),
-        F.lit(None).cast("int").alias("rotten_tomatoes_score"),
-        F.col("name").alias("_name"),
-        F.col("page_id").alias("_page_id"),
-    )
+    return conform(first.withColumnsRenamed({"name": "_name", "page_id": "_page_id"}), "_name", "_page_id")
 
 
 def entities_from_detail_pages(detail_pages: DataFrame) -> DataFrame:

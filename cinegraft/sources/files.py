@@ -96,14 +96,18 @@ def read_tsv(spark: SparkSession, path: str, columns: Sequence[str] | None = Non
 
 
 def read_pages(spark: SparkSession, path: str, pattern: str = "*.[hH][tT][mM][lL]") -> DataFrame:
-    """A folder of saved pages, one document per file: ``(name, url, status, html)``.
+    """A folder of saved pages, one document per file: ``(page_id, name, url, status, html)``.
 
-    ``name`` is the file name; stored files were accepted responses, so
-    ``status`` is 200.  Bytes that are not valid UTF-8 are replaced.
+    ``name`` is the file name, and ``page_id`` a hash of it, so that a file has the same id
+    in every run.  Stored files were accepted responses, so ``status`` is 200.  Bytes that
+    are not valid UTF-8 are replaced.
     """
-    docs = spark.read.option("wholetext", True).option("pathGlobFilter", pattern).text(path)
+    docs = spark.read.option("pathGlobFilter", pattern).text(path, wholetext=True)
+    # Spark gives the name as part of an address
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return docs.select(
-        F.col("_metadata.file_name").alias("name"),
+        F.xxhash64(name).alias("page_id"),
+        name.alias("name"),
         F.col("_metadata.file_path").alias("url"),
         F.lit(200).alias("status"),
         F.col("value").alias("html"),

@@ -58,6 +58,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return status is not None and status.isDirectory()
 
 
+def finished_writes(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that a Spark write completed, in order."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return []
+    names = [f.getPath().getName() for f in files.listStatus(place) if f.isDirectory()]
+    return sorted(name for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS"))
+
+
 def output_root(spark: SparkSession) -> str:
     """Where jobs write their published files (CSV tables, archives, reports).
 

@@ -4,8 +4,8 @@ PageRank runs one Spark job per round.  The table of values is written at the en
 round to a round folder, which both cuts the lineage and lets a stopped run resume from its
 last finished round.  The greatest change of the round is collected with ``observe`` during that write.
 
-Edges carry ``damping / outdeg(src)`` once.  Each round joins them to the values on ``src``;
-adaptive execution broadcasts the values if their measured size is small, and splits hot sources otherwise.
+Edges carry ``damping / outdeg(src)`` and are dealt out by ``src`` once.  Each round joins them to the values on ``src``;
+adaptive execution broadcasts the values if their measured size is small, and otherwise only the values move.
 Contributions are summed per node with map-side partial aggregation, so a hub with a huge
 in-degree is reduced before the shuffle.
 """
@@ -67,6 +67,17 @@ def _last_round(spark, state: str) -> int | None:
     return max(done) if done else None
 
 
+def placed_by_source(edges: DataFrame) -> DataFrame:
+    """``edges`` dealt out by ``src`` once and kept there, so that a join on ``src`` moves only the other side."""
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return edges.repartition(partitions, "src").persist()
+
+
+def given_values(weighted: DataFrame, values: DataFrame) -> DataFrame:
+    """``node, part``: what each edge (``src, dst, w``) gives to its end."""
+    return weighted.join(values.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), (F.col("x") * F.col("w")).alias("part"))
+
+
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 5e-4,
              max_iter: int = 500, state_path: str | None = None) -> DataFrame:
     """PageRank ``(node, rank)`` with dangling mass spread over all N vertices.
@@ -79,7 +90,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     spark = vertices.sparkSession
     state = state_path or scratch_path(spark, "pagerank")
     outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-    weighted = edges.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("n")).alias("w")).persist()
+    weighted = placed_by_source(edges.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("n")).alias("w")))
 
     last = _last_round(spark, state)
     if last is None:
@@ -87,8 +98,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
         last = 0
     values = spark.read.schema(VALUE_SCHEMA).parquet(_round_path(state, last))
     for rnd in range(last + 1, max_iter + 1):
-        given = weighted.join(values.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), (F.col("x") * F.col("w")).alias("part"), F.lit(None).cast("double").alias("old"))
+        given = given_values(weighted, values).withColumn("old", F.lit(None).cast("double"))
         own = values.select("node", F.lit(1.0).alias("part"), F.col("x").alias("old"))
         nxt = given.unionByName(own).groupBy("node").agg(F.sum("part").alias("x"), F.max("old").alias("old"))
         seen = Observation(f"pagerank_{rnd}")

@@ -106,43 +106,50 @@ def _finish(stats: DataFrame) -> DataFrame:
     )
 
 
-def approx_profile(df: DataFrame, attributes: Sequence[str], extra_missing: Sequence[str] | None = None,
-                   rsd: float = 0.01) -> DataFrame:
-    """The profile without the shuffle of values: counts and lengths exact, distinct
-    counts by HyperLogLog (relative error ``rsd``), so only the categorical/textual
-    cut can move.  Values are unpivoted and aggregated per attribute; partial
-    aggregates (a few per task) are all that crosses the network."""
-    spark = df.sparkSession
-    attributes = list(attributes)
-    kv = _unpivot(df, attributes)
+def profile_sketches(df: DataFrame, attributes: Sequence[str], extra_missing: Sequence[str] | None = None, precision: int = 14) -> DataFrame:
+    """What a profile of ``df`` needs, in one row per attribute: exact counters, and a sketch of its distinct values.
+
+    One pass over the rows; partial aggregates (a few per task) are all that crosses the network.  The result can be
+    stored, and :func:`merged_sketches` adds up those of several tables.  ``precision`` is the logarithm of the sketch's size.
+    """
     v = F.col("value")
-    # per-row flags computed once, in a projection below the aggregate
-    flags = kv.select(
-        "attribute",
-        F.when(~is_blank_or_na(v, list(extra_missing or [])), v).alias("present"),
-    ).select(
-        "attribute", "present",
-        F.lower("present").isin(BOOLEAN_WORDS).alias("is_bool"),
-        F.col("present").rlike(PADDED_NUMBER_OR_INF).alias("is_num"),
-        F.length("present").alias("len"),
-    )
+    present = _unpivot(df, list(attributes)).select("attribute", F.when(~is_blank_or_na(v, list(extra_missing or [])), v).alias("present"))
     p = F.col("present")
-    # the sketch is an imperative aggregate without generated code, so it runs
-    # on its own and the exact counters keep whole-stage code generation
-    counters = flags.groupBy("attribute").agg(
+    return present.groupBy("attribute").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(p.isNull()).alias("m"),
         F.count(p).alias("present"),
-        F.bool_and(F.col("is_bool")).alias("bool_all"),
-        F.count_if(F.col("is_num")).alias("numeric"),
-        F.sum("len").alias("len_sum"),
-        F.min("len").alias("len_min"),
-        F.max("len").alias("len_max"),
+        F.bool_and(F.lower(p).isin(BOOLEAN_WORDS)).alias("bool_all"),
+        F.count_if(p.rlike(PADDED_NUMBER_OR_INF)).alias("numeric"),
+        F.sum(F.length(p)).alias("len_sum"),
+        F.min(F.length(p)).alias("len_min"),
+        F.max(F.length(p)).alias("len_max"),
+        F.hll_sketch_agg(p, F.lit(precision)).alias("values"),
     )
-    sketch = kv.select("attribute", F.when(~is_blank_or_na(v, list(extra_missing or [])), v).alias("present")) \
-        .groupBy("attribute").agg(F.approx_count_distinct("present", rsd).alias("distinct"))
-    stats = counters.join(sketch, "attribute")
-    return _finish(_attribute_list(spark, attributes).join(stats, "attribute", "left"))
+
+
+def merged_sketches(sketches: DataFrame) -> DataFrame:
+    """One row per attribute from the sketches of several tables, as if their rows had been in one."""
+    sums = [F.sum(c).alias(c) for c in ("n", "m", "present", "numeric", "len_sum")]
+    return sketches.groupBy("attribute").agg(
+        *sums, F.bool_and("bool_all").alias("bool_all"), F.min("len_min").alias("len_min"), F.max("len_max").alias("len_max"),
+        F.hll_union_agg("values").alias("values"),
+    )
+
+
+def sketched_profile(sketches: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The profile that sketches (one row per attribute) stand for.
+
+    Counts and lengths are exact and distinct counts are estimated, to about 1% with the default precision, so only the
+    categorical/textual cut can move.
+    """
+    stats = sketches.withColumn("distinct", F.hll_sketch_estimate("values"))
+    return _finish(_attribute_list(sketches.sparkSession, list(attributes)).join(stats, "attribute", "left"))
+
+
+def approx_profile(df: DataFrame, attributes: Sequence[str], extra_missing: Sequence[str] | None = None) -> DataFrame:
+    """The profile without the shuffle of values, in one pass (see :func:`sketched_profile`)."""
+    return sketched_profile(profile_sketches(df, attributes, extra_missing), attributes)
 
 
 def null_report(tables: dict[str, DataFrame], columns: Sequence[str]) -> DataFrame:

@@ -48,3 +48,20 @@ def test_pagerank_resumes(spark, scratch):
     resumed = {r.node: r.rank for r in pagerank(v, e, tol=1e-6, state_path=f"{scratch}/pr").collect()}
     fresh = {r.node: r.rank for r in pagerank(v, e, tol=1e-6, state_path=f"{scratch}/pr2").collect()}
     assert all(abs(resumed[k] - fresh[k]) < 1e-8 for k in fresh)
+
+
+def test_a_round_moves_values_and_no_edges(spark):
+    from cinegraft.operators.graph import given_values, placed_by_source
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        edges = placed_by_source(spark.createDataFrame([("a", "b", 0.4), ("a", "c", 0.4), ("b", "a", 0.8)], "src string, dst string, w double"))
+        edges.count()
+        joined = given_values(edges, spark.createDataFrame([("a", 1.0), ("b", 2.0)], "node string, x double"))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and plan.count("ENSURE_REQUIREMENTS") == 1
+        assert sorted(tuple(r) for r in joined.collect()) == [("a", 1.6), ("b", 0.4), ("c", 0.4)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        edges.unpersist()

@@ -58,3 +58,16 @@ def test_histogram_edges(spark):
     same = spark.createDataFrame([(5.0,), (5.0,)], "v double")
     rows = histogram(same, "v").orderBy("bin").collect()
     assert (rows[0].lo, rows[-1].hi, rows[10]["count"], sum(r["count"] for r in rows)) == (4.5, 5.5, 2, 2)
+
+
+def test_sketches_of_parts_add_up_to_the_profile_of_the_whole(spark, data_dir, scratch):
+    from cinegraft.operators.profiling import merged_sketches, profile, profile_sketches, sketched_profile
+
+    columns = ["movie", "tomatometer", "critic", "publication"]
+    reviews = spark.read.parquet(f"{data_dir}/sf0.01/reviews.parquet").select("review_id", *columns)
+    for k in range(3):  # stored as they come; earlier rows aren't read again
+        profile_sketches(reviews.where(f"review_id % 3 = {k}"), columns).write.parquet(f"{scratch}/part={k}")
+    merged = sketched_profile(merged_sketches(spark.read.parquet(scratch).drop("part")), columns).collect()
+    assert merged == sketched_profile(profile_sketches(reviews, columns), columns).collect()
+    assert merged == profile(reviews, columns).collect()
+    assert sketched_profile(profile_sketches(reviews.limit(0), columns), columns).first().missing_fraction == "0/0"

@@ -174,6 +174,18 @@ def duration_minutes(col) -> Column:
     return F.when(total <= F.lit(2147483647), total.cast("int"))
 
 
+def critic_score(col) -> Column:
+    """A critic's score as a share of 100: ``85``, ``85%``, ``85.0`` and ``8.5/10`` all give 85.
+
+    NULL for anything else, and for more than the most there is.
+    """
+    number = r"([0-9]+(?:\.[0-9]+)?)"
+    text = strip_ws(col)
+    plain = F.regexp_extract(text, f"^{number}%?$", 1).try_cast("double")
+    part, most = (F.regexp_extract(text, f"^{number}/{number}$", k).try_cast("double") for k in (1, 2))
+    return F.when(plain <= 100, plain).when((most > 0) & (part <= most), 100 * part / most)
+
+
 def digits_only(col) -> Column:
     """Delete every non-digit ('85%' -> '85', '85.0' -> '850', '7/10' -> '710')."""
     return F.regexp_replace(_c(col), "[^0-9]", "")

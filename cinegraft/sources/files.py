@@ -65,9 +65,16 @@ def read_csv_typed(spark: SparkSession, path: str, schema: str | None = None,
     return text.select(*cols)
 
 
+def in_file_order(rows: DataFrame, name: str = "line_no") -> DataFrame:
+    """``rows`` just read from files, with a number that grows from row to row of each file."""
+    return rows.withColumn(name, F.monotonically_increasing_id())
+
+
 def read_tsv(spark: SparkSession, path: str, columns: Sequence[str] | None = None, header: bool = True,
-             min_fields: int | None = None) -> DataFrame:
-    """A tab-separated dump (plain or gzipped): no quoting, ``\\N`` as NULL.
+             min_fields: int | None = None, null: str | None = DUMP_NULL, line_no: bool = False) -> DataFrame:
+    """A tab-separated dump (plain or gzipped): no quoting, ``null`` (``\\N``) as NULL.
+
+    ``line_no`` adds a column of that name, which grows from line to line of each file.
 
     Lines with fewer than ``min_fields`` fields are dropped (by default the
     width of ``columns``); longer lines keep their first fields.  With
@@ -88,11 +95,11 @@ def read_tsv(spark: SparkSession, path: str, columns: Sequence[str] | None = Non
         names = list(columns)
     need = len(names) if min_fields is None else min_fields
     parts = F.split(F.col("value"), "\t")
-    rows = lines.where(F.size(parts) >= need).select(parts.alias("_p"))
+    rows = in_file_order(lines).where(F.size(parts) >= need).select(parts.alias("_p"), "line_no")
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(n_parts).select(*[
-        F.nullif(F.get(F.col("_p"), i), F.lit(DUMP_NULL)).alias(n) for i, n in enumerate(names)
-    ])
+        (F.get(F.col("_p"), i) if null is None else F.nullif(F.get(F.col("_p"), i), F.lit(null))).alias(n) for i, n in enumerate(names)
+    ], *(["line_no"] if line_no else []))
 
 
 def read_pages(spark: SparkSession, path: str, pattern: str = "*.[hH][tT][mM][lL]") -> DataFrame:

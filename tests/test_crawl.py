@@ -60,3 +60,39 @@ def test_only_failed_and_new_addresses_are_fetched_again(spark):
         ("detail", f"{one}/wiki/Failed_twice", 1991, 2), ("detail", f"{one}/wiki/New_film", 1991, 0),
         ("list", f"{one}/L3", 1979, 2),
     ]
+
+
+def list_page(*slugs):
+    return "<html><div id='mw-content-text'><ul>" + "".join(f"<li><a href='/wiki/{s}'>Film {s}</a></li>" for s in slugs) + "</ul></div></html>"
+
+
+def test_unseen_links_and_the_crawl_report(spark):
+    lists = spark.createDataFrame([
+        (1, "list_1992_1.html", 200, list_page("Late", "Both", "Bad")), (2, "list_1991_2.html", 200, list_page("Both", "Never")),
+        (3, "list_1993_3.html", 404, list_page("Late")), (4, "list_1960_4.html", 200, list_page("Late", "Old")),
+    ], "page_id long, name string, status int, html string")
+    box = f"<html>{pages.INFOBOX_MARKER}</html>"
+    detail = spark.createDataFrame([
+        (10, "https://x.example/wiki/Both", 200, box), (11, "https://x.example/wiki/Late", 200, box), (12, "https://x.example/wiki/Bad", 500, box),
+        (13, "https://x.example/wiki/Bad", 200, box), (14, "https://x.example/wiki/Old", 200, box),
+    ], "page_id long, url string, status int, html string")
+    assert [tuple(r)[:3] for r in pages.unseen(lists, detail).collect()] == [("Never", 1991, 2)]
+    report = {r.page_id: tuple(r)[1:] for r in pages.crawl_summary(lists, detail).collect()}
+    # a film counts for the first list that links it, and only its first fetch is tried
+    assert report == {1: (1992, True, 3, 1), 2: (1991, True, 2, 1), 3: (1993, False, 0, 0), 4: (1960, True, 2, 0)}
+
+
+def test_the_bounded_build_takes_the_first_names(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    rows = entities.detail_entities_with_order(read_table(spark, root, "detail_pages")).collect()
+    want = [r.ID for r in sorted(rows, key=lambda r: (r._name, r._page_id))[:3]]
+    assert len(want) == 3 and [r.ID for r in entities.detail_entities_first_1000(spark, root, limit=3).collect()] == want
+
+
+def test_a_feed_without_a_needed_column_is_refused(spark):
+    from cinegraft.sources.delimited import resolve_columns
+
+    feed = spark.createDataFrame([("a", "b")], "` Title ` string, other string")
+    assert resolve_columns(feed, {"title": ["name", "title"]}).columns == ["title"]
+    with pytest.raises(ValueError, match="score"):
+        resolve_columns(feed, {"title": ["title"], "score": ["tomatometer"]})

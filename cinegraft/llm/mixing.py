@@ -49,28 +49,47 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     )
 
 
-def plan_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-             seed: int = 17) -> DataFrame:
-    """Per row of ``docs`` (``doc_id, source, size``): also ``source_size, target, copies``."""
-    targets = stored(source_targets(docs, weights, share, most), "source-targets")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11) / F.lit(float(1 << 53))
-    return (
-        docs.join(targets.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
-        .withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")))
-        .drop("named")
-    )
+def _drawn(seed: Column) -> Column:
+    """Whether a document gets the copy that the fraction of its source's rate stands for."""
+    draw = F.shiftrightunsigned(F.xxhash64(seed, F.col("doc_id")), 11) / F.lit(float(1 << 53))
+    return draw < F.col("rate") - F.floor("rate")
+
 
+def source_plan(docs: DataFrame, weights: Sequence[float], share: float, most: float, seeds: int) -> DataFrame:
+    """``named, source_size, target, rate, seed`` for each source of ``docs`` (``doc_id, source, size``).
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-                seed: int = 17) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it, with the same columns."""
-    rows = docs.select(
-        F.struct("*").alias("row"), F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "source",
-        word_count(F.col("text")).alias("size"),
+    Documents are drawn with each of ``seeds`` seeds in one aggregate, and a source keeps the seed whose words come nearest to its target.
+    """
+    targets = source_targets(docs, weights, share, most).withColumn(
+        "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    )
+    targets = stored(targets.withColumnRenamed("source", "named"), "source-targets")
+    sums = docs.join(targets, F.col("source").eqNullSafe(F.col("named"))).groupBy(F.col("source").alias("drawn")).agg(
+        *(F.coalesce(F.sum(F.when(_drawn(F.lit(seed)), F.col("size"))), F.lit(0)).alias(f"words_{seed}") for seed in range(seeds))
     )
+    wanted = F.col("target") - F.floor("rate") * F.col("source_size")
+    best = F.array_min(F.array(*(F.struct(F.abs(F.col(f"words_{seed}") - wanted).alias("off"), F.lit(seed).alias("seed")) for seed in range(seeds))))
+    return stored(targets.join(sums, F.col("named").eqNullSafe(F.col("drawn"))).select(*targets.columns, best["seed"].alias("seed")), "source-plan")
+
+
+def _planned(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """``docs`` (``doc_id, source`` and others) with their source's plan, and ``copies``."""
+    copies = F.floor("rate") + _drawn(F.col("seed")).cast("long")
+    return docs.join(plan, F.col("source").eqNullSafe(F.col("named"))).withColumn("copies", copies)
+
+
+def plan_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seeds: int = 64) -> DataFrame:
+    """Per row of ``docs`` (``doc_id, source, size``): also ``source_size, target, copies``.  Rows of a source that share an id, or have none, are drawn alike."""
+    return _planned(docs, source_plan(docs, weights, share, most, seeds)).drop("named", "rate", "seed")
+
+
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seeds: int = 64) -> DataFrame:
+    """The rows of ``docs``, each as often as the mix takes it, with the same columns.  A row without an id is drawn by its text."""
+    key = F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id")
+    sizes = stored(docs.select(key, "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    rows = docs.select(F.struct("*").alias("row"), key, "source")
     return (
-        plan_mix(rows, weights, share, most, seed)
+        _planned(rows, source_plan(sizes, weights, share, most, seeds))
         .filter("copies > 0")
         .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
         .select("row.*")

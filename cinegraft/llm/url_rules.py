@@ -37,12 +37,13 @@ def place_rule(verdict: str, host: str, path: str) -> UrlRule:
     """
     whole = re.sub(r"[A-Za-z0-9]+$", "", path)
     tokens = re.findall(TOKEN, host) + re.findall(TOKEN, whole)
-    return UrlRule(host + path, verdict, f"^(?:[^ ]*\\.)?{re.escape(host)} {re.escape(path)}", tuple(tokens), 1_000_000 + len(host + path))
+    return UrlRule(host + path, verdict, f"^(?:[^/]*\\.)?{re.escape(host)}{re.escape(path) or '(?:/|$)'}", tuple(tokens), 1_000_000 + len(host + path))
 
 
 def word_rule(verdict: str, *words: str) -> UrlRule:
     """A rule for hosts in which the words follow each other as whole tokens, such as ``cheap-pills``."""
-    return UrlRule("-".join(words), verdict, r"(?:^|[^A-Za-z0-9 ])" + "[-_.]".join(map(re.escape, words)) + r"(?:[^A-Za-z0-9]|$)[^ ]* ?", words, len("-".join(words)))
+    pattern = r"^(?:[^/]*[^A-Za-z0-9/])?" + "[-_.]".join(map(re.escape, words)) + r"(?:[^A-Za-z0-9]|$)"
+    return UrlRule("-".join(words), verdict, pattern, words, len("-".join(words)))
 
 
 #: words in host names that stand for spam, gambling and adult sites
@@ -71,11 +72,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = "allow
     """
     spark = pages.sparkSession
     urls = pages.filter("url is not null").select("url").distinct().select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    place = F.concat_ws(" ", "host", "path")
+    place = F.concat("host", "path")  # the host ends at the first slash
     tokens = urls.select("url", place.alias("place"), F.explode(F.array_distinct(F.regexp_extract_all(place, F.lit(TOKEN), F.lit(0)))).alias("token"))
-    table = spark.createDataFrame(
-        [(r.name, r.verdict, r.pattern, list(r.tokens), r.rank) for r in rules], "rule string, verdict string, pattern string, tokens array<string>, rank int"
-    )
+    listed = F.array(*(
+        F.struct(
+            F.lit(r.name).alias("rule"), F.lit(r.verdict).alias("verdict"), F.lit(r.pattern).alias("pattern"),
+            F.array(*map(F.lit, r.tokens)).alias("tokens"), F.lit(r.rank).alias("rank"),
+        ) for r in rules
+    ))
+    table = spark.range(1).select(F.inline(listed))
     literal = table.select("pattern", F.explode("tokens").alias("token"))
     known = literal.select("token").distinct()
     often = tokens.join(known, "token", "left_semi").groupBy("token").count()

@@ -64,12 +64,12 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([batch.drop(columns="text").reset_index(drop=True), pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "found"])], axis=1)
 
 
-def scan_secrets(files: DataFrame, few_owners: int = 2) -> DataFrame:
+def scan_secrets(files: DataFrame, few_owners: int = 2, few_repositories: int = 50) -> DataFrame:
     """``doc_id, n_assign, n_access, n_hex, spans`` of each row of ``files`` (``doc_id, repository, owner, text``).
 
     ``spans`` lists ``start, end, kind, owners, repositories, live`` by start: all spans of the fixed kinds, and
-    those of kind ``token`` that at most ``few_owners`` owners have.  ``start`` and ``end`` count code points.  A null
-    text counts as empty; a null owner or repository counts as none.
+    those of kind ``token`` that are ``live``: at most ``few_owners`` owners have them, in at most ``few_repositories`` repositories.  ``start`` and ``end`` count code points.  A null
+    text counts as empty; a null owner or repository counts as none.  Rows that repeat each get their result, and count once.
     """
     prepare_python(files.sparkSession)
     scanned = stored(
@@ -84,7 +84,9 @@ def scan_secrets(files: DataFrame, few_owners: int = 2) -> DataFrame:
     # two steps each, so that a secret in very many files is counted in parallel
     owners = spans.groupBy("secret", "owner").agg(F.lit(1).alias("one")).groupBy("secret").agg(F.count("owner").alias("owners"))
     repositories = spans.groupBy("secret", "repository").agg(F.lit(1).alias("one")).groupBy("secret").agg(F.count("repository").alias("repositories"))
-    seen = owners.join(repositories, "secret").withColumn("live", F.col("owners") <= few_owners)
+    seen = owners.join(repositories, "secret").withColumn(
+        "live", (F.col("owners") <= few_owners) & (F.col("repositories") <= few_repositories)
+    )
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     listed = (
         spans.join(seen, "secret").filter("live or kind <> 'token'").groupBy("row")

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-``skew_safe_join`` broadcasts the small side only when its row count is under
-a checked limit.  Beyond it, keys that are hot on the large side are salted:
+``skew_safe_join`` stores the small side, so that it is computed once, and broadcasts it only when its size is
+under a limit.  Beyond it, keys that are hot on the large side are salted:
 their large-side rows are spread over ``salts`` sub-keys and the matching
 small-side rows are replicated once per sub-key, so no task receives a whole
 hot key.  Cold keys keep salt 0 and are not replicated.
@@ -14,11 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 2_000_000
+from cinegraft.session import scratch_path, stored_bytes
+
+BROADCAST_BYTES = 32 << 20  # as stored; several times that in memory
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-                   broadcast_rows: int = BROADCAST_ROWS, salts: int = 32,
+                   broadcast_bytes: int = BROADCAST_BYTES, salts: int = 32,
                    hot_share: float = 0.001) -> DataFrame:
     """Join ``big`` to ``small`` on equal ``keys`` (inner or left outer).
 
@@ -28,7 +30,10 @@ def skew_safe_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: s
     keys = list(keys)
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
-    if small.count() <= broadcast_rows:
+    path = scratch_path(small.sparkSession, "join-side")
+    small.write.parquet(path)
+    small = small.sparkSession.read.parquet(path)
+    if stored_bytes(small.sparkSession, path) <= broadcast_bytes:
         return big.join(F.broadcast(small), keys, how)
 
     total = big.count()

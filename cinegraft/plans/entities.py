@@ -24,7 +24,7 @@ from cinegraft.functions.text import (
 from cinegraft.operators import html as H
 from cinegraft.operators.ordering import assign_ids, keep_first
 from cinegraft.plans.pages import infobox_value, valid_pages
-from cinegraft.session import kept, output_path
+from cinegraft.session import kept, new_run, output_path, output_root
 from cinegraft.sources.sinks import write_csv, write_single_text
 from cinegraft.sources.tables import read_table
 
@@ -102,9 +102,9 @@ def entity_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_entity_csv(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Write the export as a single UTF-8 CSV file under ``path`` (overwriting) and return its records."""
+    """Write the export as a single UTF-8 CSV file, in a new run below ``path`` that takes the place of earlier ones, and return its records."""
     records = kept(entity_csv_export(spark, root), "records")
-    write_single_text(records, path or output_path(spark, "table-a-export"), "record_no", "record")
+    write_single_text(records, new_run(spark, path or f"{output_root(spark)}/table-a-export"), "record_no", "record")
     return records
 
 

@@ -22,7 +22,7 @@ from cinegraft.functions.text import (
 )
 from cinegraft.operators import html as H
 from cinegraft.operators.ordering import assign_ids, keep_first
-from cinegraft.session import kept, output_path
+from cinegraft.session import kept, new_run, output_path, output_root
 from cinegraft.sources.sinks import write_page_archive
 from cinegraft.sources.tables import read_table
 
@@ -317,10 +317,10 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_archive(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
-    """Store valid detail pages partitioned by name year (overwriting an earlier run)
-    and return the index of what was written."""
+    """Store valid detail pages partitioned by name year, in a new run below ``archive_path`` that takes
+    the place of earlier ones, and return the index of what was written."""
     pages = valid_pages(read_table(spark, root, "detail_pages")).select(
         "page_id", year_in_detail_name(F.col("name")).alias("year"), F.col("name").alias("file_name"), "html",
     )
-    write_page_archive(pages, archive_path or output_path(spark, "page-archive"))
+    write_page_archive(pages, new_run(spark, archive_path or f"{output_root(spark)}/page-archive"))
     return page_archive(spark, root)

@@ -58,14 +58,36 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return status is not None and status.isDirectory()
 
 
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """What is in the folder ``path``, in order; nothing if it isn't there."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in files.listStatus(place)) if files.exists(place) else []
+
+
 def finished_writes(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path`` that a Spark write completed, in order."""
+    return [name for name in _names(spark, path) if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+
+
+def new_run(spark: SparkSession, path: str) -> str:
+    """The folder for a new run of a job that publishes below ``path``.
+
+    Runs are numbered and the last one counts (see :func:`last_run`), so a run takes the place of earlier ones without removing a file.
+    """
+    last = max((int(name[4:]) for name in _names(spark, path) if name.startswith("run=")), default=0)
+    return f"{path}/run={last + 1:06d}"
+
+
+def last_run(spark: SparkSession, path: str) -> str:
+    """The folder of the last run below ``path`` that finished."""
+    return f"{path}/{[name for name in finished_writes(spark, path) if name.startswith('run=')][-1]}"
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in ``path``."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(place):
-        return []
-    names = [f.getPath().getName() for f in files.listStatus(place) if f.isDirectory()]
-    return sorted(name for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS"))
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(place).getLength()
 
 
 def output_root(spark: SparkSession) -> str:

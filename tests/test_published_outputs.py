@@ -108,3 +108,24 @@ def test_rejected_feature_rows_are_counted(spark, root, scratch):
     used = clusters.write_rejected_count(spark, root, f"{scratch}/rejected").count()
     rejected = spark.read.csv(f"{scratch}/rejected", header=True, inferSchema=True).first().rejected_rows
     assert used + rejected == read_table(spark, root, "feature_rows").count()
+
+
+def test_a_later_run_takes_the_place_of_an_earlier_one(spark, data_dir, scratch):
+    import csv
+
+    from cinegraft.session import last_run
+
+    for folder in ("sf0.01", "odd", "sf0.001"):
+        records = entities.export_entity_csv(spark, f"{data_dir}/{folder}", f"{scratch}/export").orderBy("record_no").collect()
+        files = [f for f in os.listdir(last_run(spark, f"{scratch}/export")) if not f.startswith(("_", "."))]
+        assert len(files) == 1
+        path = os.path.join(last_run(spark, f"{scratch}/export"), files[0])
+        with open(path, encoding="utf-8", newline="") as f:
+            assert f.read() == "".join(r.record + "\n" for r in records)
+        kept = {r.line_no for r in entities.wiki_films_dedup(spark, f"{data_dir}/{folder}").collect()}
+        typed = sorted((r for r in entities.typed_entity_read(spark, f"{data_dir}/{folder}").collect() if r.line_no in kept), key=lambda r: r.line_no)
+        with open(path, encoding="utf-8", newline="") as f:
+            assert list(csv.reader(f)) == [entities.ENTITY_COLUMNS] + [["" if v is None else str(v) for v in r[1:]] for r in typed]
+        pages.write_archive(spark, f"{data_dir}/{folder}", f"{scratch}/archive")
+        stored = spark.read.parquet(last_run(spark, f"{scratch}/archive"))
+        assert stored.count() == pages.page_archive(spark, f"{data_dir}/{folder}").count()

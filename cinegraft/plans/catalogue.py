@@ -24,7 +24,7 @@ from cinegraft.functions.text import (
 )
 from cinegraft.operators.joins import skew_safe_join
 from cinegraft.operators.ordering import keep_first, keep_last
-from cinegraft.plans.entities import ENTITY_COLUMNS, list_page_entities, row_count_flag
+from cinegraft.plans.entities import ENTITY_COLUMNS, first_list_rows, list_entity_rows, row_count_flag
 from cinegraft.session import kept, output_path
 from cinegraft.sources.delimited import resolve_columns
 from cinegraft.sources.sinks import write_csv
@@ -325,5 +325,6 @@ def rating_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def row_count_check(spark: SparkSession, root: str, target: int = 1000) -> DataFrame:
     """Row counts of both builds of table B, flagged under ``target``; never fails."""
-    return row_count_flag("list_page_entities", list_page_entities(spark, root), target).unionByName(
+    listed = first_list_rows(list_entity_rows(read_table(spark, root, "list_pages")))  # counting needs no numbers
+    return row_count_flag("list_page_entities", listed, target).unionByName(
         row_count_flag("catalog_enrichment", catalog_enrichment(spark, root), target))

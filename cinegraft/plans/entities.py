@@ -194,13 +194,18 @@ def list_entity_rows(list_pages: DataFrame, row_headers: bool = False) -> DataFr
     ).where(F.col("title").isNotNull() & (F.col("title") != ""))
 
 
+LIST_ORDER = ["name", "page_id", "table_pos", "row_pos"]
+
+
+def first_list_rows(picked: DataFrame) -> DataFrame:
+    """One candidate row per (lower-cased title, year), the first in (page name, table, row) order."""
+    return keep_first(picked.withColumn("_key", F.lower("title")), ["_key", "release_year"], LIST_ORDER)
+
+
 def number_list_entities(picked: DataFrame) -> DataFrame:
-    """Table B from candidate rows: one row per (lower-cased title, year), the first
-    in (page name, table, row) order, numbered ``w000001``... in that order;
-    ``_seq`` keeps the number."""
-    order = [F.col("name"), F.col("page_id"), F.col("table_pos"), F.col("row_pos")]
-    first = keep_first(picked.withColumn("_key", F.lower("title")), ["_key", "release_year"], order)
-    numbered = assign_ids(first, order, id_col="_seq", start=1)
+    """Table B from candidate rows (see :func:`first_list_rows`), numbered ``w000001``... in
+    their order; ``_seq`` keeps the number."""
+    numbered = assign_ids(first_list_rows(picked), LIST_ORDER, id_col="_seq", start=1)
     return numbered.select(
         F.format_string("w%06d", F.col("_seq")).alias("ID"),
         "title", F.col("release_year").cast("int").alias("release_year"), F.lit("Horror").alias("genre"),

@@ -224,16 +224,15 @@ def unseen_links(spark: SparkSession, root: str) -> DataFrame:
     return unseen(read_table(spark, root, "list_pages"), read_table(spark, root, "detail_pages"))
 
 
-def select_detail_pages(list_pages: DataFrame, detail_pages: DataFrame,
-                        first_year: int = 1990, last_year: int = 2020) -> DataFrame:
-    """Accepted detail pages, numbered in crawl order.
+def accepted_pages(list_pages: DataFrame, detail_pages: DataFrame,
+                   first_year: int = 1990, last_year: int = 2020) -> DataFrame:
+    """Accepted detail pages: ``(slug, year, name, tried_page_id, pos, page_id)``.
 
     List pages of years ``first_year..last_year`` are visited in (year, name)
     order; each slug is tried once, at its first place, against its fetch
     (the detail page with the smallest page_id whose URL names the slug), and
     accepted when that fetch is a 200 response holding the infobox marker.
     The year credited is that of the first list page linking the film.
-    Returns ``(seq, year, slug, page_id, file_name, tried_page_id)``.
     """
     placed = _placed_links(list_pages).where(F.col("year").between(first_year, last_year))
     tried = keep_first(placed.select("slug", "year", "name", "page_id", "pos"), ["slug"],
@@ -246,12 +245,19 @@ def select_detail_pages(list_pages: DataFrame, detail_pages: DataFrame,
         ).where(F.col("slug").isNotNull()),
         ["slug"], [F.col("page_id")],
     )
-    accepted = (
+    return (
         tried.select("slug", "year", "name", F.col("page_id").alias("tried_page_id"), "pos")
         .join(fetches, "slug")
         .where(F.col("ok"))
         .drop("ok")
     )
+
+
+def select_detail_pages(list_pages: DataFrame, detail_pages: DataFrame,
+                        first_year: int = 1990, last_year: int = 2020) -> DataFrame:
+    """The accepted pages (see :func:`accepted_pages`), numbered in crawl order:
+    ``(seq, year, slug, page_id, file_name, tried_page_id)``."""
+    accepted = accepted_pages(list_pages, detail_pages, first_year, last_year)
     numbered = assign_ids(accepted, [F.col("year"), F.col("name"), F.col("tried_page_id"), F.col("pos")],
                           id_col="seq", start=1)
     return numbered.select(
@@ -280,7 +286,7 @@ def crawl_summary(list_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """Per list page: usable or not, candidate links, and detail pages credited to it."""
     candidates = links_of(list_pages).groupBy("page_id").agg(F.count(F.lit(1)).alias("candidate_links"))
     accepted = (
-        select_detail_pages(list_pages, detail_pages)
+        accepted_pages(list_pages, detail_pages)
         .groupBy(F.col("tried_page_id").alias("page_id")).agg(F.count(F.lit(1)).alias("accepted_pages"))
     )
     return (

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinegraft.functions.text import absolute_url, year_in_detail_name, year_in_list_name
 from cinegraft.operators.ordering import keep_first
 from cinegraft.plans.entities import ENTITY_COLUMNS, conform, film_pages
-from cinegraft.plans.pages import detail_page_selection, links_of
+from cinegraft.plans.pages import detail_page_selection, links_of, valid_pages
 from cinegraft.session import kept, output_path
 from cinegraft.sources.files import read_pages
 from cinegraft.sources.sinks import write_csv, write_page_files
@@ -59,3 +59,27 @@ def fetch_queue(list_pages: DataFrame, detail_pages: DataFrame, most_attempts: i
 def crawl_fetch_queue(spark: SparkSession, root: str) -> DataFrame:
     """Addresses that the next crawl run must fetch."""
     return fetch_queue(read_table(spark, root, "list_pages"), read_table(spark, root, "detail_pages"))
+
+
+def page_history(detail_pages: DataFrame) -> DataFrame:
+    """``url, version, valid_from, valid_to, title, director, runtime_minutes, fetches``: the facts of each page, and when they changed.
+
+    Only valid pages with a title count.  A version starts with the first fetch, or one that differs from the fetch before it; it ends where the
+    next one starts.  Page bodies aren't shuffled.
+    """
+    facts = ["title", "director", "runtime_minutes"]
+    pages = detail_pages.select("page_id", "url", "fetched_at")
+    by_fetch = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    before = F.lag(F.struct(*facts)).over(by_fetch)
+    fetches = film_pages(valid_pages(detail_pages)).select("page_id", *facts).join(pages, "page_id")
+    opened = fetches.withColumn("opens", (before.isNull() | ~before.eqNullSafe(F.struct(*facts))).cast("long"))
+    versions = opened.withColumn("version", F.sum("opens").over(by_fetch)).groupBy("url", "version").agg(
+        F.min("fetched_at").alias("valid_from"), *(F.min_by(fact, F.struct("fetched_at", "page_id")).alias(fact) for fact in facts), F.count("*").alias("fetches")
+    )
+    ends = F.lead("valid_from").over(Window.partitionBy("url").orderBy("version"))
+    return versions.select("url", "version", "valid_from", ends.alias("valid_to"), *facts, "fetches")
+
+
+def film_page_history(spark: SparkSession, root: str) -> DataFrame:
+    """How the facts on each film's page changed from fetch to fetch."""
+    return page_history(read_table(spark, root, "detail_pages"))

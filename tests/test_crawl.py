@@ -96,3 +96,23 @@ def test_a_feed_without_a_needed_column_is_refused(spark):
     assert resolve_columns(feed, {"title": ["name", "title"]}).columns == ["title"]
     with pytest.raises(ValueError, match="score"):
         resolve_columns(feed, {"title": ["title"], "score": ["tomatometer"]})
+
+
+def test_page_versions_follow_the_facts(spark):
+    from datetime import datetime
+
+    def page(title, director="Ada Voss"):
+        return f"<html><h1 id='firstHeading'>{title}</h1><table class='infobox'><tr><th>Directed by</th><td>{director}</td></tr></table></html>"
+
+    at = [datetime(2025, 1, d) for d in range(1, 10)]
+    a, b = "https://x.example/wiki/A", "https://x.example/wiki/a"
+    rows = [
+        (1, a, at[0], 200, page("One")), (2, a, at[2], 200, page("One")), (3, a, at[1], 500, page("Gone")), (4, a, at[3], 200, page("one")), (5, a, at[3], 200, page("One")),
+        (6, a, at[5], 200, page("One", "")), (7, a, at[4], 200, page("One")), (8, a, at[6], 200, page("")), (9, a, at[7], 200, page("One", " ")), (10, b, at[0], 200, page("One")),
+    ]
+    pages_df = spark.createDataFrame([(i, "0001_1990_A.html", u, t, s, h) for i, u, t, s, h in rows], "page_id long, name string, url string, fetched_at timestamp, status int, html string")
+    got = sorted((r.url, r.version, r.valid_from, r.valid_to, r.title, r.director, r.fetches) for r in crawl.page_history(pages_df).collect())
+    assert got == [
+        (a, 1, at[0], at[3], "One", "Ada Voss", 2), (a, 2, at[3], at[3], "one", "Ada Voss", 1), (a, 3, at[3], at[5], "One", "Ada Voss", 2), (a, 4, at[5], None, "One", None, 2),
+        (b, 1, at[0], None, "One", "Ada Voss", 1),
+    ]

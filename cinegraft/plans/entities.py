@@ -43,9 +43,9 @@ RAW_ENTITY_COLUMNS = [
 ]
 
 
-def conform(df: DataFrame, *keep: str, genre: str = "Horror") -> DataFrame:
-    """The entity schema from the columns that ``df`` has, with a constant genre and NULL for what is missing, and the columns ``keep``."""
-    given = {name: F.col(name) for name in df.columns}
+def conform(df: DataFrame, *keep: str, genre: str = "Horror", **values: Column) -> DataFrame:
+    """The entity schema from ``values`` and the columns that ``df`` has, with a constant genre and NULL for what is missing, and the columns ``keep``."""
+    given = {name: F.col(name) for name in df.columns} | values
     given.setdefault("genre", F.lit(genre))
     types = dict(c.split(" ") for c in ENTITY_SCHEMA.split(", "))
     return df.select(*(given.get(name, F.lit(None)).cast(types[name]).alias(name) for name in ENTITY_COLUMNS), *keep)

@@ -206,18 +206,16 @@ class Half:
 
 
 def _half(sums: pd.DataFrame, words: int) -> Half:
-    """The model of one half from its sums."""
-    of = {kind: sums[sums["kind"] == kind] for kind in ("count", "next", "sum", "last")}
-
-    def dense(rows: pd.DataFrame, column: str = "a") -> np.ndarray:
-        return np.bincount(rows[column], rows["n"], minlength=1 << 16)
-
-    of_pairs, contexts, last = discounts(dense(of["next"], "b")), dense(of["sum"]), dense(of["last"])
-    taken = np.bincount(of["next"]["a"], of["next"]["n"] * of_pairs[np.minimum(of["next"]["b"], 3)], minlength=1 << 16)
+    """The model of one half from its sums, one row for each word."""
+    table = np.zeros((1 << 16, sums.shape[1] - 2))
+    table[sums["a"]] = sums.drop(columns=["half", "a"])
+    times, contexts, last, after = table[:, 0], table[:, 1], table[:, 2], table[:, 3:]
+    of_pairs = discounts(np.array([0, *after.sum(axis=0)]))
+    taken = after @ of_pairs[[1, 2, 3, 3, 3]]
     off = discounts(np.bincount(np.minimum(last, 5).astype(np.int64), minlength=6))[np.minimum(last, 3).astype(np.int64)]
     total = last.sum()
     alone = (last - off) / max(total, 1) + (off.sum() / total if total else 1) / words
-    return Half(alone, contexts, np.where(contexts > 0, taken / np.maximum(contexts, 1), 1), of_pairs, discounts(dense(of["count"])))
+    return Half(alone, contexts, np.where(contexts > 0, taken / np.maximum(contexts, 1), 1), of_pairs, discounts(times[:6]))
 
 
 def perplexities(docs: DataFrame) -> DataFrame:
@@ -237,7 +235,10 @@ def perplexities(docs: DataFrame) -> DataFrame:
             F.struct(F.lit("sum").alias("kind"), "a", F.lit(0).alias("b"), "n"),
             F.struct(F.lit("last").alias("kind"), F.col("b").alias("a"), F.lit(0).alias("b"), F.lit(1).cast("long").alias("n")),
         )).alias("sum")).select("half", "sum.*")
-    ).groupBy("half", "kind", "a", "b").agg(F.sum("n").alias("n")).toPandas()  # a few rows for each word of the vocabulary
+    ).groupBy("half", "a").agg(
+        *(F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).alias(kind) for kind in ("count", "sum", "last")),
+        *(F.coalesce(F.sum(F.when((F.col("kind") == "next") & (F.col("b") == i), F.col("n"))), F.lit(0)).alias(f"next{i}") for i in range(1, 6)),
+    ).toPandas()  # at most one row for each half and word of the vocabulary
     halves = [_half(merged[merged["half"] == h], len(vocabulary.hashes) + 1) for h in (0, 1)]
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -28,7 +28,8 @@ from cinegraft.llm.tables import prepare_python, sized, stored
 from cinegraft.llm.word_arrays import in_chunks, mix, windows, words_of
 
 VOCABULARY = (1 << 16) - 2  # with the edge and the class of other words, numbers fit 16 bits
-SHARD = 4_000_000  # trigrams that one task holds
+SHARD = 3_000_000  # trigrams that one task holds
+SLICE = 500_000  # of which it judges so many at once
 
 _EDGE = "\0"  # a word that stands twice before and once after each text
 _WORD = np.uint64(0xFFFF)
@@ -128,7 +129,7 @@ def _measured(docs: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, Shard
     sizes = np.zeros(1 << 16, np.int64)
     for middle, n in rows.filter("middle >= 0").groupBy("middle").agg(F.sum("words")).collect():  # at most one row for each word of the vocabulary
         sizes[middle] = n
-    shards = Shards((sizes // SHARD + 1).astype(np.uint64), int(sizes.sum() // SHARD) + 1)
+    shards = Shards((sizes // (SHARD // 4) + 1).astype(np.uint64), int(sizes.sum() // SHARD) + 1)
     return rows.filter("middle < 0 and words > 0").groupBy("doc_id").agg(F.sum("words").alias("words"), F.sum("again").alias("again")), shards
 
 
@@ -190,19 +191,22 @@ class Half:
 
     def log_probabilities(self, known: np.ndarray, split: tuple[np.ndarray, np.ndarray], pieces: np.ndarray, keys: np.ndarray, others: int) -> np.ndarray:
         """Of each trigram in ``keys``, given all trusted ones of the same shard, and the contexts of pairs whose first word is split."""
-        middle, last = (keys >> np.uint64(32)).astype(np.int64), (keys >> np.uint64(16) & _WORD).astype(np.int64)
         known, times = np.unique(known, return_counts=True)
         pairs, before = np.unique(known >> np.uint64(16), return_counts=True)
-        n = np.where(pieces[middle] > 1, _found(*split, keys >> np.uint64(16)), _found(pairs, before, keys >> np.uint64(16)))
-        p = (n - self.of_pairs[np.minimum(n, 3)]) / np.maximum(self.contexts[middle], 1) + self.left[middle] * self.alone[last]
         context = np.uint64(0xFFFF0000FFFF)
         contexts, at = np.unique(known & context, return_inverse=True)
         total, left = np.bincount(at, times), np.bincount(at, self.of_trigrams[np.minimum(times, 3)])
-        total, left = _found(contexts, total, keys & context), _found(contexts, left, keys & context)
-        n = _found(known, times, keys)
-        seen = np.maximum(total, 1)
-        p = (n - self.of_trigrams[np.minimum(n, 3)]) / seen + np.where(total > 0, left / seen, 1) * p
-        return np.log(p) - np.where(last == 0, np.log(others), 0)
+        out = np.empty(len(keys))
+        for start in range(0, len(keys), SLICE):
+            key = keys[start : start + SLICE]
+            middle, last = (key >> np.uint64(32)).astype(np.int64), (key >> np.uint64(16) & _WORD).astype(np.int64)
+            n = np.where(pieces[middle] > 1, _found(*split, key >> np.uint64(16)), _found(pairs, before, key >> np.uint64(16)))
+            p = (n - self.of_pairs[np.minimum(n, 3)]) / np.maximum(self.contexts[middle], 1) + self.left[middle] * self.alone[last]
+            n, all_seen = _found(known, times, key), _found(contexts, total, key & context)
+            seen = np.maximum(all_seen, 1)
+            p = (n - self.of_trigrams[np.minimum(n, 3)]) / seen + np.where(all_seen > 0, _found(contexts, left, key & context) / seen, 1) * p
+            out[start : start + SLICE] = np.log(p) - np.where(last == 0, np.log(others), 0)
+        return out
 
 
 def _half(sums: pd.DataFrame, words: int) -> Half:
@@ -261,31 +265,41 @@ def perplexities(docs: DataFrame) -> DataFrame:
                 texts, n = np.unique(text[part], return_counts=True)
                 words = [(keys[part] >> np.uint64(k)).astype(np.uint16) for k in (32, 16, 0)]
                 yield pd.DataFrame({
-                    "shard": [s], "ids": [_packed(np.diff(ids[texts], prepend=0))], "flags": [_packed(flags[texts])],
+                    "shard": [s], "batch": ids[:1], "ids": [_packed(np.diff(ids[texts], prepend=0))], "flags": [_packed(flags[texts])],
                     "n": [_packed(n.astype(np.uint32))], "words": [_packed(np.concatenate(words))],
                 })
 
     def judge(rows: pd.DataFrame, split: pd.DataFrame) -> pd.DataFrame:
-        ids = np.concatenate([np.cumsum(_unpacked(i, np.int64)) for i in rows["ids"]] or [np.empty(0, np.int64)])
-        if not len(ids):
-            return pd.DataFrame({"doc_id": ids, "value": ids.astype(float)})
-        flags = np.concatenate([_unpacked(f, np.uint8) for f in rows["flags"]])
-        text = np.repeat(np.arange(len(ids)), np.concatenate([_unpacked(n, np.uint32) for n in rows["n"]]))
-        a, b, c = np.concatenate([_unpacked(w, np.uint16).reshape(3, -1) for w in rows["words"]], axis=1).astype(np.uint64)
-        keys = a << np.uint64(32) | b << np.uint64(16) | c
-        flag, value = flags[text], np.zeros(len(ids))
+        counts = [_unpacked(n, np.uint32) for n in rows["n"]]
+        if not counts:
+            return pd.DataFrame({"batch": [], "ids": [], "sums": []})
+        ends = np.cumsum([len(n) for n in counts])
+        text = np.repeat(np.arange(ends[-1], dtype=np.int32), np.concatenate(counts))
+        keys = np.zeros(len(text), np.uint64)
+        at = 0
+        for words in rows["words"]:
+            a, b, c = _unpacked(words, np.uint16).reshape(3, -1)
+            keys[at : at + len(a)] = a.astype(np.uint64) << np.uint64(32) | b.astype(np.uint64) << np.uint64(16) | c
+            at += len(a)
+        flag, sums = np.concatenate([_unpacked(f, np.uint8) for f in rows["flags"]])[text], np.zeros(ends[-1])
         for half, model in enumerate(halves):
             of = split[split["half"] == half].sort_values(["a", "b"])
             table = of["a"].to_numpy(np.uint64) << np.uint64(16) | of["b"].to_numpy(np.uint64), of["n"].to_numpy(np.int64)
             new = flag % 2 != half
             logs = model.log_probabilities(keys[flag == 2 + half], table, shards.pieces, keys[new], vocabulary.others)
-            value += np.bincount(text[new], logs, minlength=len(ids))
-        return pd.DataFrame({"doc_id": ids, "value": value}).groupby("doc_id", as_index=False).sum()
+            sums += np.bincount(text[new], logs, minlength=len(sums))
+        return pd.DataFrame({"batch": rows["batch"], "ids": rows["ids"], "sums": [_packed(x.astype(np.float32)) for x in np.split(sums, ends[:-1])]})
 
-    packed = docs.mapInPandas(pack, "shard int, ids binary, flags binary, n binary, words binary")
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        ids = np.concatenate([np.cumsum(_unpacked(i, np.int64)) for i in rows["ids"]])
+        ids, at = np.unique(ids, return_inverse=True)
+        return pd.DataFrame({"doc_id": ids, "value": np.bincount(at, np.concatenate([_unpacked(x, np.float32) for x in rows["sums"]]))})
+
+    packed = docs.mapInPandas(pack, "shard int, batch long, ids binary, flags binary, n binary, words binary")
     split = pairs.select("half", "a", "b", "n").mapInPandas(spread, "half int, a int, b int, n long, shard int")
-    values = packed.groupBy("shard").cogroup(split.groupBy("shard")).applyInPandas(judge, "doc_id long, value double")
-    values = values.groupBy("doc_id").agg(F.sum("value").alias("value"))
+    values = packed.groupBy("shard").cogroup(split.groupBy("shard")).applyInPandas(judge, "batch long, ids binary, sums binary")
+    # the sums of a batch of texts are added up first, and then those of ids that several batches have
+    values = values.groupBy("batch").applyInPandas(add, "doc_id long, value double").groupBy("doc_id").agg(F.sum("value").alias("value"))
     return sizes.join(values, "doc_id").select(
         "doc_id", F.exp(-F.col("value") / F.col("words")).alias("perplexity"), (F.col("again") / F.col("words")).alias("repeated")
     )

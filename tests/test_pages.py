@@ -1,5 +1,8 @@
 """HTML extraction jobs on small invented pages, including broken markup."""
 
+import io
+from contextlib import redirect_stdout
+
 from pyspark.sql import functions as F
 
 from cinegraft.plans import entities, pages
@@ -120,3 +123,11 @@ def test_write_validated_pages(spark, scratch):
     bad = sorted((r.source, r.page_id, r.reason) for r in spark.read.parquet(f"{scratch}/quarantine").collect())
     assert clean == [("detail", 1), ("detail", 4), ("detail", 5), ("list", 9)]
     assert bad == [("detail", 2, "no_infobox"), ("detail", 3, "http_status"), ("detail", 6, "no_response")]
+
+
+def test_title_matching_parses_each_page_once(spark, data_dir):
+    from cinegraft.plans.matching import page_title_matching
+
+    with redirect_stdout(io.StringIO()) as plan:
+        page_title_matching(spark, f"{data_dir}/sf0.001").explain()
+    assert "SortMergeJoin" in plan.getvalue() and "MapInPandas" not in plan.getvalue()
